@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import corpus, evaluation, features, model, quality, scoring
 from viewcast.operators.model import FIXED_VOCAB_SIZE
-from viewcast.plans import jobs, pipeline
+from viewcast.plans import incremental, jobs, pipeline
 from viewcast.session import checkpoint_dir, table_path, work_dir
 from viewcast.sources import logs, model_text, store
 from viewcast.sources.logs import once_per_line
@@ -341,3 +341,22 @@ def sampled_title_means(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_vs_truth(spark: SparkSession, folder: str) -> DataFrame:
     """Top predicted bucket of each sampled popular title against its mean views."""
     return jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))
+
+
+# Incremental ----------------------------------------------------------------
+
+def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed records partitioned by file hour, with a quarantine table beside them."""
+    root = _out(spark, "ingest")
+    incremental.ingest_log_files(spark, _lines(spark, folder), root)
+    return incremental.read_ingested(spark, root)
+
+
+def incremental_train_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored counts after merging every landed log file once, in landing order."""
+    return incremental.merge_all_landed(spark, _lines(spark, folder), _out(spark, "merge"))
+
+
+def hourly_backfill_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The model rebuilt one log hour at a time, oldest first."""
+    return incremental.backfill_by_hour(spark, _lines(spark, folder), _out(spark, "backfill"))

@@ -41,35 +41,65 @@ def sorted_model_table(likelihoods: DataFrame) -> DataFrame:
     return rows.repartitionByRange("word", "bucket").sortWithinPartitions("word", "bucket")
 
 
-def publish_model(spark: SparkSession, root: str, likelihoods: DataFrame,
-                  totals: DataFrame | None = None, metadata: DataFrame | None = None) -> str:
-    """Publish a model as the new current version under ``root``; returns its folder.
+def publish_tables(spark: SparkSession, root: str,
+                   tables: dict[str, tuple[DataFrame, list[str] | None]]) -> str:
+    """Write named tables as a new version under ``root`` and make it current.
 
-    ``likelihoods`` must be unique on (word, bucket).
+    Each entry is ``name: (df, partition_columns)``. The version becomes
+    visible only after every table is committed; returns its folder.
     """
     version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     folder = f"{root.rstrip('/')}/{version}"
-    sorted_model_table(likelihoods).write.mode("errorifexists").parquet(f"{folder}/likelihoods")
-    if totals is not None:
-        totals.select("bucket", "total").write.mode("errorifexists").parquet(f"{folder}/totals")
-    if metadata is not None:
-        metadata.write.mode("errorifexists").parquet(f"{folder}/metadata")
+    for name, (df, partition_by) in tables.items():
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{folder}/{name}")
     record = spark.createDataFrame(
         [(version, int(time.time() * 1000))], "version STRING, published_ms BIGINT")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{PUBLISHED}")
     return folder
 
 
+def publish_model(spark: SparkSession, root: str, likelihoods: DataFrame,
+                  totals: DataFrame | None = None, metadata: DataFrame | None = None) -> str:
+    """Publish a model as the new current version under ``root``; returns its folder.
+
+    ``likelihoods`` must be unique on (word, bucket).
+    """
+    tables: dict[str, tuple[DataFrame, list[str] | None]] = {
+        "likelihoods": (sorted_model_table(likelihoods), None)}
+    if totals is not None:
+        tables["totals"] = (totals.select("bucket", "total"), None)
+    if metadata is not None:
+        tables["metadata"] = (metadata, None)
+    return publish_tables(spark, root, tables)
+
+
+def has_version(spark: SparkSession, root: str) -> bool:
+    """True when something has been published under ``root``."""
+    try:
+        current_version(spark, root)
+        return True
+    except (AnalysisException, FileNotFoundError):
+        return False
+
+
 def current_version(spark: SparkSession, root: str) -> str:
     """Folder of the latest published version under ``root``."""
     records = spark.read.schema("version STRING, published_ms BIGINT").json(
         f"{root.rstrip('/')}/{PUBLISHED}")
     latest = records.orderBy(F.desc("published_ms"), F.desc("version")).select("version").first()
     if latest is None:
-        raise FileNotFoundError(f"no model published under {root}")
+        raise FileNotFoundError(f"nothing published under {root}")
     return f"{root.rstrip('/')}/{latest[0]}"
 
 
+def read_current(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the current version under ``root``."""
+    return spark.read.parquet(f"{current_version(spark, root)}/{name}")
+
+
 def read_stored_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """The current stored likelihood table: ``word, bucket, inverse_p``."""
     return spark.read.parquet(f"{current_version(spark, root)}/likelihoods")
