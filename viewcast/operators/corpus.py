@@ -11,7 +11,7 @@ from viewcast.operators.features import DEFAULT_MAX_LEN, title_word_occurrences
 PROFILE_MAX_WORD = 20
 
 
-def _longest_token(title: Column | str, max_len: int) -> Column:
+def longest_token(title: Column | str, max_len: int = PROFILE_MAX_WORD) -> Column:
     """The title's longest token of at most ``max_len`` code points, as a struct
     ``(neg_len, word)`` whose minimum is the longest word, ties to the smallest."""
     tokens = F.filter(title_token_array(title), lambda w: F.length(w) <= max_len)
@@ -37,7 +37,7 @@ def corpus_profile(records: DataFrame, max_len: int = PROFILE_MAX_WORD) -> DataF
     de-duplication: one partial aggregate per task and a one-row merge.
     """
     kept = records.where(F.col("views").isNotNull())
-    return kept.agg(*_profile_columns(F.col("views"), _longest_token("title", max_len)))
+    return kept.agg(*_profile_columns(F.col("views"), longest_token("title", max_len)))
 
 
 def hourly_profile(lines: DataFrame, max_len: int = PROFILE_MAX_WORD) -> DataFrame:
@@ -49,7 +49,7 @@ def hourly_profile(lines: DataFrame, max_len: int = PROFILE_MAX_WORD) -> DataFra
     parsed = lines.select("file_name", fields("line").alias("_f"))
     views = strict_long(F.get("_f", 2))
     is_record = (F.size("_f") == 4) & views.isNotNull()
-    best = _longest_token(F.get("_f", 1), max_len)
+    best = longest_token(F.get("_f", 1), max_len)
     return parsed.groupBy("file_name").agg(
         *_profile_columns(F.when(is_record, views), F.when(is_record, best)))
 
