@@ -26,7 +26,7 @@ def fields(line: Column | str, sep: str = " ") -> Column:
     field, and tabs or carriage returns stay inside their field.
     """
     escaped = "\\" + sep if sep in r".^$|?*+()[]{}\ " else sep
-    return F.split(F.regexp_replace(_col(line), escaped + r"+\z", ""), escaped, -1)
+    return F.split(F.rtrim(_col(line), F.lit(sep)), escaped, -1)
 
 
 def strict_long(field: Column | str) -> Column:

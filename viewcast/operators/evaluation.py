@@ -26,12 +26,13 @@ def restrict_to_titles(records: DataFrame, titles: DataFrame) -> DataFrame:
     return kept.select("file_name", "line_no", "title", "views")
 
 
-def average_views(records: DataFrame, titles: DataFrame) -> DataFrame:
+def average_views(records: DataFrame, titles: DataFrame, deduplicate: bool = True) -> DataFrame:
     """Mean views per listed title over all files and projects: ``title, avg_views, lines``.
 
     ``records`` may still hold line copies; each ``(file_name, line_no)``
-    counts once. With a small list the records are filtered first, so only
-    listed titles reach the de-duplication shuffle. With a large list the
+    counts once (pass ``deduplicate=False`` for records already unique).
+    With a small list the records are filtered first, so only listed titles
+    reach the de-duplication shuffle. With a large list the
     records are summed per title first (partial aggregation turns a title on a
     third of all lines into one row per task) and then joined, both sides
     unique on the title, so no join key is hot.
@@ -39,11 +40,13 @@ def average_views(records: DataFrame, titles: DataFrame) -> DataFrame:
     listed = titles.select("title").distinct()
     if is_small(listed, TITLE_LIST_BROADCAST_ROWS):
         kept = with_int32_views(records).join(F.broadcast(listed), "title", "left_semi")
-        sums = once_per_line(kept.select("file_name", "line_no", "title", "views"))
+        sums = kept.select("file_name", "line_no", "title", "views")
+        sums = once_per_line(sums) if deduplicate else sums
         per_title = sums.groupBy("title").agg(F.sum("views").alias("_sum"),
                                                F.count(F.lit(1)).alias("lines"))
     else:
-        once = once_per_line(with_int32_views(records).select("file_name", "line_no", "title", "views"))
+        once = with_int32_views(records).select("file_name", "line_no", "title", "views")
+        once = once_per_line(once) if deduplicate else once
         per_title = once.groupBy("title").agg(F.sum("views").alias("_sum"),
                                               F.count(F.lit(1)).alias("lines"))
         per_title = per_title.join(listed, "title", "left_semi")

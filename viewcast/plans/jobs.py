@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import corpus, evaluation, scoring
 from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH, sample_titles
-from viewcast.operators.model import FIXED_VOCAB_SIZE, Model, metadata_frame
+from viewcast.operators.model import FIXED_VOCAB_SIZE, Model
 from viewcast.plans import pipeline
 from viewcast.plans.ledger import RunLedger
 from viewcast.sources import model_text, store
@@ -174,8 +174,9 @@ def retrain_and_forecast(spark: SparkSession, lines: DataFrame, run_dir: str,
 
 def sampled_means(lines: DataFrame, fraction: float = 0.04758, seed: int = 42) -> DataFrame:
     """Observed mean views of the sampled popular titles."""
-    sampled = sample_titles(pipeline.pick_titles(lines), fraction, seed)
-    return evaluation.average_views(pipeline.records_with_views(lines), sampled)
+    valid = pipeline.shared_valid_records(lines)
+    sampled = sample_titles(pipeline.popular_from_valid(valid), fraction, seed)
+    return evaluation.average_views(valid, sampled, deduplicate=False)
 
 
 def forecast_vs_truth(spark: SparkSession, lines: DataFrame, run_dir: str) -> DataFrame:
@@ -186,11 +187,21 @@ def forecast_vs_truth(spark: SparkSession, lines: DataFrame, run_dir: str) -> Da
 
 
 def popular_title_forecast(lines: DataFrame, vocab_size: int | None = None) -> DataFrame:
-    """Train on the log and rank the buckets of every popular title of the log."""
-    model = pipeline.train_on_log(lines, vocab_size=vocab_size)
-    return scoring.predict_titles(pipeline.pick_titles(lines), model)
+    """Train on the log and rank the buckets of every popular title of the log.
+
+    The model and the titles come from one checkpointed pass over the log.
+    """
+    valid = pipeline.shared_valid_records(lines)
+    model = pipeline.train_on_valid(valid, vocab_size=vocab_size)
+    return scoring.predict_titles(pipeline.popular_from_valid(valid), model)
 
 
-def distinct_popular_titles(lines: DataFrame) -> DataFrame:
-    """Each popular title of the log once."""
-    return pipeline.pick_titles(lines).distinct()
+def popular_title_means(lines: DataFrame) -> DataFrame:
+    """Observed mean views of every distinct popular title of the log.
+
+    Popular titles are valid, so their records are exactly the valid records
+    with those titles: titles and means come from one pass over the log.
+    """
+    valid = pipeline.shared_valid_records(lines)
+    titles = pipeline.popular_from_valid(valid).distinct()
+    return evaluation.average_views(valid, titles, deduplicate=False)

@@ -28,7 +28,10 @@ def log_records(lines: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
 
 
 def valid_records(lines: DataFrame) -> DataFrame:
-    """Valid-title records, each line once: ``file_name, line_no, title, views``."""
+    """Valid-title records, each line once: ``file_name, line_no, title, views``.
+
+    Views stay nullable: the vocabulary counts lines whatever their views.
+    """
     valid = valid_title_records(log_records(lines))
     return once_per_line(valid.select("file_name", "line_no", "title", "views"))
 
@@ -38,17 +41,43 @@ def training_records(lines: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     return once_per_line(view_buckets(log_records(lines), width))
 
 
+def shared_valid_records(lines: DataFrame) -> DataFrame:
+    """Valid-title records, each line once, checkpointed to the shared folder.
+
+    Jobs that need the vocabulary, the model and the popular titles of one
+    log read the log, parse it and remove copies once; the checkpoint also
+    spares a lost executor from recomputing the log.
+    """
+    return valid_records(lines).checkpoint(eager=True)
+
+
+def vocab_size_of(valid: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> int:
+    """``V``: distinct 1-to-``max_len``-character words of valid titles; views ignored."""
+    return vocabulary(valid, max_len).count()
+
+
 def log_vocab_size(lines: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> int:
-    """``V``: distinct words of valid titles. Copies cannot add words, so no
-    de-duplication shuffle is needed, only the shuffle of distinct words."""
-    return vocabulary(log_records(lines), max_len).count()
+    """``V`` of a log. Copies cannot add words, so no de-duplication shuffle is
+    needed, only the shuffle of distinct words."""
+    return vocab_size_of(log_records(lines), max_len)
+
+
+def train_on_valid(valid: DataFrame, width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN,
+                   vocab_size: int | None = None) -> Model:
+    """Train from valid records that hold each line once (see :func:`valid_records`)."""
+    v = vocab_size_of(valid, max_len) if vocab_size is None else vocab_size
+    return train_model(view_buckets(valid, width), v, width, max_len)
 
 
 def train_on_log(lines: DataFrame, width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN,
                  vocab_size: int | None = None) -> Model:
     """Train the model on a log. ``vocab_size`` defaults to the log's own ``V``."""
-    v = log_vocab_size(lines, max_len) if vocab_size is None else vocab_size
-    return train_model(training_records(lines, width), v, width, max_len)
+    return train_on_valid(shared_valid_records(lines), width, max_len, vocab_size)
+
+
+def popular_from_valid(valid: DataFrame) -> DataFrame:
+    """The popular-title list from valid records that hold each line once."""
+    return popular_records(valid).select("title")
 
 
 def pick_titles(lines: DataFrame) -> DataFrame:

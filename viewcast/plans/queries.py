@@ -325,9 +325,7 @@ def retrain_and_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 def popular_title_means(spark: SparkSession, folder: str) -> DataFrame:
     """Observed mean views of every distinct popular title of the log."""
-    lines = _lines(spark, folder)
-    return evaluation.average_views(pipeline.records_with_views(lines),
-                                    jobs.distinct_popular_titles(lines))
+    return jobs.popular_title_means(_lines(spark, folder))
 
 
 def sampled_title_means(spark: SparkSession, folder: str) -> DataFrame:

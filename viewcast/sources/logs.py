@@ -64,7 +64,10 @@ def once_per_line(df: DataFrame) -> DataFrame:
     pass or fail every filter together, and the shuffle then carries only the
     columns still needed. The key is near-unique, so it never concentrates.
     """
-    return df.dropDuplicates(LINE_KEY)
+    # Hash on the key first: the keys barely repeat, so a map-side partial
+    # aggregate would only cost memory; after this exchange the whole
+    # de-duplication runs in the reduce tasks.
+    return df.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
 
 
 def scan_pagecount_files(lines: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
