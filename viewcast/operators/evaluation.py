@@ -71,3 +71,15 @@ def forecast_vs_truth(predictions: DataFrame, means: DataFrame,
         "title", "predicted_bucket", "avg_views", actual.alias("actual_bucket"),
         (F.col("predicted_bucket") == actual).alias("hit"),
     )
+
+
+def forecast_accuracy(comparison: DataFrame) -> DataFrame:
+    """One row summarising :func:`forecast_vs_truth`: titles compared, hits, hit
+    rate and mean absolute distance between predicted and actual bucket."""
+    distance = F.abs(F.col("predicted_bucket").cast("bigint") - F.col("actual_bucket"))
+    return comparison.agg(
+        F.count(F.lit(1)).alias("titles"),
+        F.count_if("hit").alias("hits"),
+        F.avg(F.col("hit").cast("double")).alias("hit_rate"),
+        F.avg(distance.cast("double")).alias("mean_bucket_error"),
+    )

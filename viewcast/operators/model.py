@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from viewcast.functions import feature_words
 from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH
 from viewcast.operators.joins import bounded_broadcast
+from viewcast.session import reliable_checkpoint
 
 FIXED_VOCAB_SIZE = 12_360_740  # smoothing vocabulary of the original model setup
 
@@ -129,7 +130,7 @@ def train_model(training: DataFrame, vocab_size: int, width: int = DEFAULT_WIDTH
     """
     counts = bucket_word_counts(training, max_len)
     if materialize:
-        counts = counts.checkpoint(eager=True)
+        counts = reliable_checkpoint(counts)
     words, totals = split_counts(counts)
     likelihoods = word_likelihoods(words, totals)
     return Model(likelihoods, totals, int(vocab_size), width, max_len)

@@ -19,6 +19,7 @@ from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH, view_buc
 from viewcast.operators.model import bucket_word_counts, split_counts, word_likelihoods
 from viewcast.sources import store
 from viewcast.sources.logs import LOG_PREFIX, log_lines, once_per_line, parse_lines
+from viewcast.session import reliable_checkpoint
 
 COUNTS_SCHEMA = "bucket INT, word STRING, n BIGINT"
 MERGED_SCHEMA = "file_name STRING, landed_at TIMESTAMP"
@@ -106,8 +107,8 @@ def merge_landed_files(spark: SparkSession, lines: DataFrame, root: str,
     if not names:
         return 0
     delta = _file_counts(lines.where(F.col("file_name").isin(names)), width, max_len)
-    upserted = counts.unionByName(delta).groupBy("bucket", "word").agg(
-        F.sum("n").cast("bigint").alias("n")).checkpoint(eager=True)
+    upserted = reliable_checkpoint(counts.unionByName(delta).groupBy("bucket", "word").agg(
+        F.sum("n").cast("bigint").alias("n")))
     words, totals = split_counts(upserted)
     store.publish_tables(spark, root, {
         "counts": (upserted, None),
@@ -177,5 +178,5 @@ def backfill_by_hour(spark: SparkSession, lines: DataFrame, run_dir: str,
         first = committed.groupBy("hour").agg(F.min("attempt").alias("attempt"))
         kept = committed.join(F.broadcast(first), ["hour", "attempt"], "left_semi")
         counts = kept.groupBy("bucket", "word").agg(F.sum("n").cast("bigint").alias("n"))
-    words, totals = split_counts(counts.checkpoint(eager=True))
+    words, totals = split_counts(reliable_checkpoint(counts))
     return word_likelihoods(words, totals).select("word", "bucket", "inverse_p")

@@ -23,11 +23,12 @@ from viewcast.plans import pipeline
 from viewcast.plans.ledger import RunLedger
 from viewcast.sources import model_text, store
 from viewcast.sources.titles import load_titles
+from viewcast.session import reliable_checkpoint
 
 
 def profile_job(lines: DataFrame, out: str) -> DataFrame:
     """Profile the log and write ``max_views longest_word length`` as one line."""
-    profile = corpus.corpus_profile(pipeline.log_records(lines)).checkpoint(eager=True)
+    profile = reliable_checkpoint(corpus.corpus_profile(pipeline.log_records(lines)))
     store.write_report(profile.coalesce(1), out, " ")
     return profile
 
@@ -37,9 +38,9 @@ def vocabulary_job(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
 
     Returns ``(words, stats)``; the stats are also written to ``<out>_stats``.
     """
-    words = corpus.vocabulary(pipeline.log_records(lines)).checkpoint(eager=True)
+    words = reliable_checkpoint(corpus.vocabulary(pipeline.log_records(lines)))
     store.write_report(words, out)
-    stats = corpus.vocabulary_stats(pipeline.valid_records(lines)).checkpoint(eager=True)
+    stats = reliable_checkpoint(corpus.vocabulary_stats(pipeline.valid_records(lines)))
     store.write_report(stats.coalesce(1), f"{out.rstrip('/')}_stats", " ")
     return words, stats
 
@@ -71,8 +72,8 @@ def publish_job(spark: SparkSession, model_lines: DataFrame, root: str,
 
     An unparsable three-field line fails the job before anything is published.
     """
-    likelihoods = published_likelihoods(model_lines).checkpoint(eager=True)
-    totals = model_text.import_bucket_totals(model_lines).checkpoint(eager=True)
+    likelihoods = reliable_checkpoint(published_likelihoods(model_lines))
+    totals = reliable_checkpoint(model_text.import_bucket_totals(model_lines))
     model = Model(likelihoods, totals, vocab_size)
     store.publish_model(spark, root, likelihoods, totals, model.metadata(spark))
     return store.read_stored_likelihoods(spark, root)
@@ -97,7 +98,7 @@ def ground_truth_job(lines: DataFrame, title_lists: DataFrame, out: str) -> Data
     """Write ``title<TAB>mean`` for every listed title seen with 32-bit views."""
     titles = load_titles(title_lists, clean=False)
     means = evaluation.average_views(pipeline.records_with_views(lines), titles)
-    result = means.select("title", "avg_views").checkpoint(eager=True)
+    result = reliable_checkpoint(means.select("title", "avg_views"))
     store.write_report(result, out, "\t")
     return result
 
@@ -108,8 +109,8 @@ def stored_model(spark: SparkSession, model_lines: DataFrame,
 
     Fails when the export has no totals at all.
     """
-    likelihoods = published_likelihoods(model_lines).checkpoint(eager=True)
-    totals = model_text.import_bucket_totals(model_lines).checkpoint(eager=True)
+    likelihoods = reliable_checkpoint(published_likelihoods(model_lines))
+    totals = reliable_checkpoint(model_text.import_bucket_totals(model_lines))
     if totals.isEmpty():
         raise FileNotFoundError("the model export holds no bucket totals")
     return Model(likelihoods, totals, vocab_size)

@@ -20,6 +20,7 @@ from viewcast.operators.features import (
 )
 from viewcast.operators.model import Model, train_model
 from viewcast.sources.logs import LOG_PREFIX, log_lines, once_per_line, parse_lines
+from viewcast.session import reliable_checkpoint
 
 
 def log_records(lines: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
@@ -48,7 +49,7 @@ def shared_valid_records(lines: DataFrame) -> DataFrame:
     log read the log, parse it and remove copies once; the checkpoint also
     spares a lost executor from recomputing the log.
     """
-    return valid_records(lines).checkpoint(eager=True)
+    return reliable_checkpoint(valid_records(lines))
 
 
 def vocab_size_of(valid: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from viewcast.operators import corpus, evaluation, features, model, quality, scoring
 from viewcast.operators.model import FIXED_VOCAB_SIZE
 from viewcast.plans import incremental, jobs, pipeline
-from viewcast.session import checkpoint_dir, table_path, work_dir
+from viewcast.session import checkpoint_dir, reliable_checkpoint, table_path, work_dir
 from viewcast.sources import logs, model_text, store
 from viewcast.sources.logs import once_per_line
 from viewcast.sources.titles import load_titles
@@ -162,14 +162,14 @@ def word_bucket_counts(spark: SparkSession, folder: str) -> DataFrame:
 def word_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """Unsmoothed inverse likelihood ``N_k / c(w, k)`` of each observed pair."""
     counts = model.bucket_word_counts(pipeline.training_records(_lines(spark, folder)))
-    words, totals = model.split_counts(counts.checkpoint(eager=True))
+    words, totals = model.split_counts(reliable_checkpoint(counts))
     return model.word_likelihoods(words, totals)
 
 
 def bucket_priors(spark: SparkSession, folder: str) -> DataFrame:
     """Inverse prior ``N / N_k`` of each bucket."""
     totals = model.bucket_totals(pipeline.training_records(_lines(spark, folder)))
-    return model.bucket_priors(totals.checkpoint(eager=True))
+    return model.bucket_priors(reliable_checkpoint(totals))
 
 
 def model_metadata(spark: SparkSession, folder: str) -> DataFrame:
@@ -331,7 +331,7 @@ def popular_title_means(spark: SparkSession, folder: str) -> DataFrame:
 def sampled_title_means(spark: SparkSession, folder: str) -> DataFrame:
     """Observed mean views of the sampled popular titles, written as text."""
     means = jobs.sampled_means(_lines(spark, folder)).select("title", "avg_views")
-    result = means.checkpoint(eager=True)
+    result = reliable_checkpoint(means)
     store.write_report(result, _out(spark, "sampled-means"), "\t")
     return result
 
@@ -341,6 +341,12 @@ def forecast_vs_truth(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))
 
 
+def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Hit rate and mean bucket error of the sampled popular titles' forecasts."""
+    comparison = jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))
+    return evaluation.forecast_accuracy(comparison)
+
+
 # Incremental ----------------------------------------------------------------
 
 def ingest_log_files(spark: SparkSession, folder: str) -> DataFrame:

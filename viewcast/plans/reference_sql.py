@@ -375,6 +375,12 @@ SELECT r.title, r.bucket AS predicted_bucket, m.avg_views,
        r.bucket = CAST(trunc(m.avg_views / 100) AS INTEGER) AS hit
 FROM q_ranked r JOIN means m USING (title) WHERE r.rank = 1"""
 
+FORECAST_ACCURACY_SQL = "SELECT CAST(count(*) AS BIGINT) AS titles, " \
+    "CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS hits, " \
+    "avg(CASE WHEN hit THEN 1.0 ELSE 0.0 END) AS hit_rate, " \
+    "avg(CAST(abs(CAST(predicted_bucket AS BIGINT) - actual_bucket) AS DOUBLE)) AS mean_bucket_error " \
+    "FROM (" + FORECAST_VS_TRUTH_SQL + ")"
+
 STORED_MODEL_FORECAST_POPULAR_SQL = _with(_LOG, _PICKS, _EXPORT,
                                           _rank("picks", "ex_likelihoods", "ex_totals", "12360740")) + r"""
 SELECT * FROM q_ranked"""

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # aggregations at runtime, coalesces small shuffle partitions and splits
@@ -65,3 +65,13 @@ def table_path(folder: str, table: str) -> str:
     """Location of one Parquet table in a folder of tables."""
     return os.path.join(folder, f"{table}.parquet") if "://" not in folder else (
         folder.rstrip("/") + f"/{table}.parquet")
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+
+    The data survive the loss of any executor, and later steps read it back
+    instead of recomputing the plan that produced it.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
