@@ -40,3 +40,21 @@ def test_ranks_match_exact_arithmetic(spark):
         for rank, (_, k) in enumerate(sorted(scores), start=1):
             want.append((title, rank, k))
     assert sorted((r["title"], r["rank"], r["bucket"]) for r in got) == sorted(want)
+
+
+def test_matched_token_scores_equal_per_position_scores(spark):
+    from viewcast.operators import model as model_ops
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/pagecount_lines.parquet")
+    trained = pipeline.train_on_log(lines)
+    titles = scoring.distinct_titles(pipeline.pick_titles(lines))
+    tokens = scoring.scoring_tokens(titles)
+    priors = model_ops.bucket_priors(trained.totals)
+    fast = {(r["title"], r["bucket"]): r["log_score"] for r in scoring.bucket_scores(
+        tokens, trained.likelihoods, priors, trained.vocab_size).collect()}
+    candidates = scoring.candidate_buckets(tokens, trained.likelihoods, trained.totals)
+    factors = scoring.smoothed_factors(candidates, tokens, trained.likelihoods, trained.totals,
+                                       trained.vocab_size)
+    slow = {(r["title"], r["bucket"]): r["log_score"]
+            for r in scoring.scores_from_factors(factors, priors).collect()}
+    assert fast.keys() == slow.keys()
+    assert all(abs(fast[k] - slow[k]) <= 1e-9 * max(1.0, abs(slow[k])) for k in slow)

@@ -48,3 +48,11 @@ def test_results_do_not_depend_on_partitioning(spark, lines):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert before == after
+
+
+def test_broadcast_check_bounds_rows_and_bytes(spark):
+    from viewcast.operators.joins import is_small
+    titles = spark.createDataFrame([("x" * 300,)] * 50, "title STRING")
+    assert is_small(titles, max_rows=100)
+    assert not is_small(titles, max_rows=10)
+    assert not is_small(titles, max_rows=100, max_bytes=1000)

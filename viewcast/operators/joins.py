@@ -5,24 +5,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds for broadcasting. Bucket totals are two numbers per row, title
-# lists and model slices a short string and a few numbers.
+# Bounds for broadcasting: rows, and bytes estimated as 8 per column plus the
+# length of every string. Bucket totals are two numbers per row; title lists
+# and model slices a string and a few numbers.
 SMALL_ROWS = 2_000_000
+SMALL_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
+def is_small(df: DataFrame, max_rows: int = SMALL_ROWS, max_bytes: int = SMALL_BYTES) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    Counts at most ``max_rows + 1`` rows, so the check stops early on a large
-    input. Pass a materialized DataFrame to avoid computing it twice.
+    Looks at no more than ``max_rows + 1`` rows, so the check stops early on a
+    large input. Pass a materialized DataFrame to avoid computing it twice.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is checked to be small.
+    strings = [name for name, kind in df.dtypes if kind == "string"]
+    measures = [F.count(F.lit(1)).alias("rows")]
+    if strings:
+        lengths = [F.coalesce(F.length(c), F.lit(0)) for c in strings]
+        total = lengths[0]
+        for extra in lengths[1:]:
+            total = total + extra
+        measures.append(F.sum(total).alias("chars"))
+    row = df.limit(max_rows + 1).agg(*measures).first()
+    rows = int(row["rows"])
+    size = rows * 8 * len(df.columns) + (int(row["chars"] or 0) if strings else 0)
+    return rows <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS,
+                      max_bytes: int = SMALL_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is checked to be small.
 
     Otherwise it is returned as is, and Spark joins it by shuffling both sides,
     with adaptive execution splitting any skewed partition.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    return F.broadcast(df) if is_small(df, max_rows, max_bytes) else df

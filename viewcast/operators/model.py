@@ -19,7 +19,7 @@ from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH
 from viewcast.operators.joins import bounded_broadcast
 from viewcast.session import reliable_checkpoint
 
-FIXED_VOCAB_SIZE = 12_360_740  # smoothing vocabulary of the original model setup
+FIXED_VOCAB_SIZE = 12_360_740  # fixed smoothing vocabulary size for models read from text exports
 
 
 def bucket_totals(training: DataFrame) -> DataFrame:
@@ -95,10 +95,6 @@ class Model:
     max_word_length: int = DEFAULT_MAX_LEN
     records: int | None = None
 
-    def with_vocab_size(self, vocab_size: int) -> Model:
-        return Model(self.likelihoods, self.totals, vocab_size, self.width,
-                     self.max_word_length, self.records)
-
     def record_count(self) -> int:
         if self.records is None:
             self.records = total_records(self.totals)

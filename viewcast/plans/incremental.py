@@ -29,19 +29,17 @@ def ingest_log_files(spark: SparkSession, lines: DataFrame, root: str,
                      slots: int = 1024) -> str:
     """Load raw log lines into a typed records table partitioned by file hour.
 
-    Lines that are not four fields go to a quarantine table beside it. One
-    shuffle both removes line copies and groups rows by hour: rows are
-    range-partitioned on (file_hour, slot), where the slot is a hash of the
-    line's key. Copies share a slot and so meet in one task; each task holds a
-    contiguous run of hours and writes few files; and an hour, even one file
-    holding a large share of the log, spreads over as many tasks as its size
-    needs. A rerun publishes a new version that replaces the old one for
-    every reader.
+    Lines that are not four fields go to a quarantine table beside it. Copies
+    are removed first (collapsed within each task before their shuffle), then
+    rows are range-partitioned on (file_hour, slot), where the slot is a hash
+    of the line's key: each task holds a contiguous run of hours and writes
+    few files, and an hour, even one file holding a large share of the log,
+    spreads over as many tasks as its size needs. A rerun publishes a new
+    version that replaces the old one for every reader.
     """
     raw = log_lines(lines, LOG_PREFIX).withColumn("file_hour", file_hour("file_name"))
     slot = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(slots))
-    keyed = raw.withColumn("_slot", slot).repartitionByRange("file_hour", "_slot")
-    once = keyed.dropDuplicates(["file_hour", "_slot", "file_name", "line_no"])
+    once = once_per_line(raw).withColumn("_slot", slot).repartitionByRange("file_hour", "_slot")
     # Records and quarantined lines leave in one pass: one scan, one shuffle
     # and one write, split into kind=record and kind=quarantine folders.
     split = once.select("file_name", "line_no", "file_hour", "line",

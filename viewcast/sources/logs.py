@@ -62,12 +62,12 @@ def once_per_line(df: DataFrame) -> DataFrame:
 
     Apply it after filters and projections: copies share their text, so they
     pass or fail every filter together, and the shuffle then carries only the
-    columns still needed. The key is near-unique, so it never concentrates.
+    columns still needed. The map-side partial aggregate collapses copies
+    within each task before the shuffle, so even a line landed so often that
+    its copies are a large share of the log reaches its reducer as one row
+    per task.
     """
-    # Hash on the key first: the keys barely repeat, so a map-side partial
-    # aggregate would only cost memory; after this exchange the whole
-    # de-duplication runs in the reduce tasks.
-    return df.repartition(*LINE_KEY).dropDuplicates(LINE_KEY)
+    return df.dropDuplicates(LINE_KEY)
 
 
 def scan_pagecount_files(lines: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:

@@ -22,15 +22,6 @@ from viewcast.operators.model import Model
 PUBLISHED = "_published"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when Spark can list ``path``."""
-    try:
-        spark.read.format("binaryFile").load(path).limit(0).collect()
-        return True
-    except AnalysisException:
-        return False
-
-
 def sorted_model_table(likelihoods: DataFrame) -> DataFrame:
     """Likelihoods range-partitioned by word and sorted by (word, bucket).
 
