@@ -83,3 +83,9 @@ def forecast_accuracy(comparison: DataFrame) -> DataFrame:
         F.avg(F.col("hit").cast("double")).alias("hit_rate"),
         F.avg(distance.cast("double")).alias("mean_bucket_error"),
     )
+
+
+def bucket_confusion(comparison: DataFrame) -> DataFrame:
+    """Titles per (predicted bucket, actual bucket) pair of :func:`forecast_vs_truth`."""
+    return comparison.groupBy("predicted_bucket", "actual_bucket").agg(
+        F.count(F.lit(1)).alias("titles"))

@@ -341,6 +341,17 @@ def forecast_vs_truth(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))
 
 
+def bucket_confusion(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampled popular titles per (predicted bucket, actual bucket) pair."""
+    comparison = jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))
+    return evaluation.bucket_confusion(comparison)
+
+
+def held_out_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecasts of the log's last day from a model trained on the days before."""
+    return jobs.held_out_forecast(_lines(spark, folder))
+
+
 def forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
     """Hit rate and mean bucket error of the sampled popular titles' forecasts."""
     comparison = jobs.forecast_vs_truth(spark, _lines(spark, folder), _out(spark, "chain"))

@@ -381,6 +381,44 @@ FORECAST_ACCURACY_SQL = "SELECT CAST(count(*) AS BIGINT) AS titles, " \
     "avg(CAST(abs(CAST(predicted_bucket AS BIGINT) - actual_bucket) AS DOUBLE)) AS mean_bucket_error " \
     "FROM (" + FORECAST_VS_TRUTH_SQL + ")"
 
+BUCKET_CONFUSION_SQL = "SELECT predicted_bucket, actual_bucket, CAST(count(*) AS BIGINT) AS titles " \
+    "FROM (" + FORECAST_VS_TRUTH_SQL + ") GROUP BY predicted_bucket, actual_bucket"
+
+# The held-out day: midnight of the latest file hour; the model learns from
+# earlier files, and the day's popular titles and means come from later ones.
+_HOUR = r"CAST(strptime(regexp_extract(file_name, '(\d{8}-\d{6})', 1), '%Y%m%d-%H%M%S') AS TIMESTAMP)"
+_HELD_OUT = rf"""
+cutoff AS (
+  SELECT max(date_trunc('day', {_HOUR})) AS c FROM pagecount_lines
+  WHERE starts_with(file_name, 'pagecounts-')
+), earlier_lines AS (
+  SELECT * FROM pagecount_lines WHERE {_HOUR} < (SELECT c FROM cutoff)
+), later_lines AS (
+  SELECT * FROM pagecount_lines WHERE {_HOUR} >= (SELECT c FROM cutoff)
+), day_lines AS (
+  SELECT DISTINCT file_name, line_no, line FROM later_lines
+  WHERE starts_with(file_name, 'pagecounts-')
+), day_split AS (
+  SELECT string_split(rtrim(line, ' '), ' ') AS f FROM day_lines
+), day_records AS (
+  SELECT f[2] AS title,
+         CASE WHEN regexp_full_match(f[3], '[+-]?[0-9]+') THEN TRY_CAST(f[3] AS BIGINT) END AS views
+  FROM day_split WHERE len(f) = 4 AND regexp_full_match(f[2], '[A-Za-z0-9_]*')
+), day_picks AS (
+  SELECT title FROM day_records WHERE views BETWEEN 101 AND 2147483647
+), day_means AS (
+  SELECT title, avg(views) AS avg_views FROM day_records
+  WHERE views BETWEEN -2147483648 AND 2147483647 AND title IN (SELECT title FROM day_picks)
+  GROUP BY title
+),"""
+
+HELD_OUT_FORECAST_SQL = "WITH " + _HELD_OUT + _LOG.replace("FROM pagecount_lines", "FROM earlier_lines") \
+    + _TRAIN + _rank("day_picks", "likelihoods", "totals", _LOG_VOCAB) + r"""
+SELECT r.title, r.bucket AS predicted_bucket, m.avg_views,
+       CAST(trunc(m.avg_views / 100) AS INTEGER) AS actual_bucket,
+       r.bucket = CAST(trunc(m.avg_views / 100) AS INTEGER) AS hit
+FROM q_ranked r JOIN day_means m USING (title) WHERE r.rank = 1"""
+
 STORED_MODEL_FORECAST_POPULAR_SQL = _with(_LOG, _PICKS, _EXPORT,
                                           _rank("picks", "ex_likelihoods", "ex_totals", "12360740")) + r"""
 SELECT * FROM q_ranked"""
