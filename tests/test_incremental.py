@@ -34,10 +34,13 @@ def duckdb_tables_only_lines(folder):
 
 
 def test_backfill_resumes_after_a_stop(spark, lines, tables, scratch):
+    root = os.path.join(scratch, "ingested")
+    incremental.ingest_log_files(spark, lines, root)
+    records = incremental.read_ingested(spark, root)
     run = os.path.join(scratch, "backfill")
-    assert incremental.backfill_by_hour(spark, lines, run, stop_after=5) is None
-    assert incremental.backfill_by_hour(spark, lines, run, stop_after=3) is None
-    final = incremental.backfill_by_hour(spark, lines, run)
+    assert incremental.backfill_by_hour(spark, records, run, stop_after=5) is None
+    assert incremental.backfill_by_hour(spark, records, run, stop_after=3) is None
+    final = incremental.backfill_by_hour(spark, records, run)
     assert compare(final, tables, TRAIN_JOB_SQL) is None
 
 
@@ -66,3 +69,14 @@ def test_ingest_rerun_replaces(spark, lines, scratch):
     assert ingested.count() == ingested.select("file_name", "line_no").distinct().count()
     assert ingested.count() == pipeline.log_records(lines).dropDuplicates(
         ["file_name", "line_no"]).count()
+
+
+def test_ingest_quarantine_holds_field_count_lines(spark, lines, scratch):
+    from viewcast.operators.quality import quarantine_lines
+    from viewcast.sources.logs import scan_pagecount_files
+    root = os.path.join(scratch, "ingest")
+    incremental.ingest_log_files(spark, lines, root)
+    got = sorted(tuple(r) for r in incremental.read_ingest_quarantine(spark, root).collect())
+    want = sorted(tuple(r) for r in quarantine_lines(scan_pagecount_files(lines)).where(
+        F.col("reason") == "field_count").collect())
+    assert got == want

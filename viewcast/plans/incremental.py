@@ -47,7 +47,8 @@ def ingest_log_files(spark: SparkSession, lines: DataFrame, root: str,
     is_record = F.size("_f") == 4
     rows = split.select(
         F.when(is_record, F.lit("record")).otherwise(F.lit("quarantine")).alias("kind"),
-        "file_name", "line_no", "file_hour",
+        # Quarantined lines are few; they share one folder instead of one per hour.
+        "file_name", "line_no", F.when(is_record, F.col("file_hour")).alias("file_hour"),
         F.when(is_record, F.get("_f", 0)).alias("project"),
         F.when(is_record, F.get("_f", 1)).alias("title"),
         F.when(is_record, strict_long(F.get("_f", 2))).alias("views"),
@@ -69,7 +70,8 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
 def read_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines the current ingest set aside: ``file_name, line_no, line, reason``."""
     folder = store.current_version(spark, root)
-    table = spark.read.parquet(f"{folder}/lines/kind=quarantine")
+    table = spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING") \
+        .parquet(f"{folder}/lines/kind=quarantine")
     return table.select("file_name", "line_no", "line", "reason")
 
 
@@ -139,11 +141,13 @@ def _committed_hours(spark: SparkSession, steps_dir: str) -> DataFrame | None:
         return None
 
 
-def backfill_by_hour(spark: SparkSession, lines: DataFrame, run_dir: str,
+def backfill_by_hour(spark: SparkSession, records: DataFrame, run_dir: str,
                      width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN,
                      stop_after: int | None = None) -> DataFrame | None:
-    """Fold the log into the model one hour at a time, oldest first.
+    """Fold ingested records into the model one file hour at a time, oldest first.
 
+    ``records`` is the ingested table (see :func:`ingest_log_files`): each line
+    once, partitioned by ``file_hour``, so every step reads only its own hour.
     Each hour's counts are committed to ``<run_dir>/hours/hour=H/attempt=A``
     before the next hour starts; Spark's file commit makes an hour visible
     only once complete, so the committed hours are the checkpoint and the
@@ -157,15 +161,18 @@ def backfill_by_hour(spark: SparkSession, lines: DataFrame, run_dir: str,
     committed = _committed_hours(spark, steps_dir)
     done = set() if committed is None else {
         r["hour"] for r in committed.select("hour").distinct().collect()}
-    hours = log_hours(lines)
+    stamp = F.date_format("file_hour", "yyyyMMdd-HHmmss")
+    hours = sorted(r["hour"] for r in records.select(stamp.alias("hour")).distinct().collect()
+                   if r["hour"] is not None)
     folded = 0
     for hour in hours:
         if hour in done:
             continue
         if stop_after is not None and folded >= stop_after:
             return None
-        hour_lines = lines.where(F.col("file_name").startswith(f"{LOG_PREFIX}{hour}"))
-        delta = _file_counts(hour_lines, width, max_len)
+        moment = F.to_timestamp(F.lit(hour), "yyyyMMdd-HHmmss")
+        delta = bucket_word_counts(view_buckets(records.where(F.col("file_hour") == moment), width),
+                                   max_len)
         delta.write.parquet(f"{steps_dir}/hour={hour}/attempt={uuid.uuid4().hex[:12]}")
         folded += 1
     committed = _committed_hours(spark, steps_dir)
@@ -178,3 +185,15 @@ def backfill_by_hour(spark: SparkSession, lines: DataFrame, run_dir: str,
         counts = kept.groupBy("bucket", "word").agg(F.sum("n").cast("bigint").alias("n"))
     words, totals = split_counts(reliable_checkpoint(counts))
     return word_likelihoods(words, totals).select("word", "bucket", "inverse_p")
+
+
+def backfill_log(spark: SparkSession, lines: DataFrame, run_dir: str,
+                 width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+    """Ingest the log once under ``run_dir``, then backfill it hour by hour.
+
+    A rerun reuses the ingested version it finds and resumes the backfill.
+    """
+    root = f"{run_dir.rstrip('/')}/ingested"
+    if not store.has_version(spark, root):
+        ingest_log_files(spark, lines, root)
+    return backfill_by_hour(spark, read_ingested(spark, root), run_dir, width, max_len)

@@ -374,4 +374,4 @@ def incremental_train_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_backfill_train(spark: SparkSession, folder: str) -> DataFrame:
     """The model rebuilt one log hour at a time, oldest first."""
-    return incremental.backfill_by_hour(spark, _lines(spark, folder), _out(spark, "backfill"))
+    return incremental.backfill_log(spark, _lines(spark, folder), _out(spark, "backfill"))
