@@ -92,3 +92,16 @@ def test_golden_report_text(spark, scratch):
         "3000000000 Internationalization 20"]
     with pytest.raises(Exception):
         jobs.profile_job(golden_lines(spark), out)
+
+
+def test_title_text_files(spark, scratch):
+    from viewcast.sources.titles import load_titles, read_title_text
+    folder = os.path.join(scratch, "lists")
+    os.makedirs(folder)
+    # Made-up list lines: a plain title, a title with an old figure, blank and padded lines.
+    with open(os.path.join(folder, "means-000-01"), "w") as f:
+        f.write("Main_Page\t140.0\n\n   \n  New_Page \t7\tx\n")
+    lists = read_title_text(spark, folder)
+    clean = sorted(r["title"] for r in load_titles(lists, clean=True).collect())
+    assert clean == ["Main_Page", "New_Page"]
+    assert load_titles(lists, clean=False).count() == 4

@@ -126,13 +126,6 @@ def merge_all_landed(spark: SparkSession, lines: DataFrame, root: str,
     return store.read_current(spark, root, "counts")
 
 
-def log_hours(lines: DataFrame) -> list[str]:
-    """The hours of the log files, ``yyyyMMdd-HH0000``, oldest first."""
-    stamps = lines.where(F.col("file_name").startswith(LOG_PREFIX)).select(
-        F.regexp_extract("file_name", r"^pagecounts-(\d{8}-\d{6})", 1).alias("hour")).distinct()
-    return sorted(r["hour"] for r in stamps.collect())
-
-
 def _committed_hours(spark: SparkSession, steps_dir: str) -> DataFrame | None:
     """Committed hour outputs: ``bucket, word, n, hour, attempt`` (None before any)."""
     try:

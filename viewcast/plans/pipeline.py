@@ -57,12 +57,6 @@ def vocab_size_of(valid: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> int:
     return vocabulary(valid, max_len).count()
 
 
-def log_vocab_size(lines: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> int:
-    """``V`` of a log. Copies cannot add words, so no de-duplication shuffle is
-    needed, only the shuffle of distinct words."""
-    return vocab_size_of(log_records(lines), max_len)
-
-
 def train_on_valid(valid: DataFrame, width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN,
                    vocab_size: int | None = None) -> Model:
     """Train from valid records that hold each line once (see :func:`valid_records`)."""

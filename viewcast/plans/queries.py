@@ -201,10 +201,10 @@ def export_model_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_invariants_check(spark: SparkSession, folder: str) -> DataFrame:
     """Law violations of the model trained on the log; all zero when correct."""
-    lines = _lines(spark, folder)
-    trained = pipeline.train_on_log(lines)
-    vocab = corpus.vocabulary(pipeline.log_records(lines))
-    n_training = pipeline.training_records(lines).count()
+    valid = pipeline.shared_valid_records(_lines(spark, folder))
+    trained = pipeline.train_on_valid(valid)
+    vocab = corpus.vocabulary(valid)
+    n_training = features.view_buckets(valid).count()
     return model.model_invariants(trained.likelihoods, trained.totals, vocab, n_training)
 
 
