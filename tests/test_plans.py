@@ -56,3 +56,10 @@ def test_broadcast_check_bounds_rows_and_bytes(spark):
     assert is_small(titles, max_rows=100)
     assert not is_small(titles, max_rows=10)
     assert not is_small(titles, max_rows=100, max_bytes=1000)
+
+
+def test_top_words_limit_runs_before_the_shuffle(lines, capsys):
+    from viewcast.operators.model import top_words_per_bucket
+    trained = pipeline.train_on_log(lines)
+    plan = _plan(top_words_per_bucket(trained.likelihoods), capsys)
+    assert "WindowGroupLimit" in plan and "Partial" in plan

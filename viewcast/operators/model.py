@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import feature_words
@@ -147,3 +147,16 @@ def model_invariants(likelihoods: DataFrame, totals: DataFrame, vocab: DataFrame
     spark = likelihoods.sparkSession
     return spark.createDataFrame([tuple(int(c) for c in counts)],
                                  "missing_words BIGINT, bad_ratios BIGINT, records_gap BIGINT")
+
+
+def top_words_per_bucket(likelihoods: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` words most typical of each bucket: smallest ``inverse_p``, ties by word.
+
+    Written as a row-number filter, which Spark plans with a group limit in
+    every task before the shuffle, so even the busiest bucket sends at most
+    ``k`` rows per task.
+    """
+    order = Window.partitionBy("bucket").orderBy(F.col("inverse_p"), F.col("word"))
+    ranked = likelihoods.select("bucket", "word", "inverse_p",
+                                F.row_number().over(order).alias("rank"))
+    return ranked.where(F.col("rank") <= k).select("bucket", "rank", "word", "inverse_p")

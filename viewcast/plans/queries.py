@@ -208,6 +208,11 @@ def model_invariants_check(spark: SparkSession, folder: str) -> DataFrame:
     return model.model_invariants(trained.likelihoods, trained.totals, vocab, n_training)
 
 
+def top_words_per_bucket(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most typical words of each bucket of the model trained on the log."""
+    return model.top_words_per_bucket(pipeline.train_on_log(_lines(spark, folder)).likelihoods)
+
+
 def publish_trained_model(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the log and publish the model; returns the stored likelihoods."""
     return jobs.publish_trained_model(spark, _lines(spark, folder), _out(spark, "model"))

@@ -197,6 +197,13 @@ SELECT CAST((SELECT count(*) FROM vocab) AS BIGINT) AS vocab_size, 100 AS width,
        CAST((SELECT count(*) FROM totals) AS BIGINT) AS buckets,
        CAST((SELECT count(*) FROM likelihoods) AS BIGINT) AS pairs"""
 
+TOP_WORDS_PER_BUCKET_SQL = _with(_LOG, _TRAIN) + r"""
+SELECT bucket, rank, word, inverse_p FROM (
+  SELECT bucket, CAST(row_number() OVER (PARTITION BY bucket ORDER BY inverse_p, word) AS INTEGER) AS rank,
+         word, inverse_p
+  FROM likelihoods)
+WHERE rank <= 10"""
+
 TRAIN_JOB_SQL = _with(_LOG, _TRAIN) + "\nSELECT word, bucket, inverse_p FROM likelihoods"
 
 PUBLISH_TRAINED_MODEL_SQL = TRAIN_JOB_SQL
