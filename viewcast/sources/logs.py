@@ -60,14 +60,19 @@ def log_lines(lines: DataFrame, prefix: str | None = LOG_PREFIX) -> DataFrame:
 def once_per_line(df: DataFrame) -> DataFrame:
     """Keep one row per ``(file_name, line_no)``.
 
-    Apply it after filters and projections: copies share their text, so they
-    pass or fail every filter together, and the shuffle then carries only the
-    columns still needed. The map-side partial aggregate collapses copies
-    within each task before the shuffle, so even a line landed so often that
-    its copies are a large share of the log reaches its reducer as one row
-    per task.
+    Every column of ``df`` must be derived from the line and its key, as all
+    columns of a parsed or filtered log are: copies then agree on every
+    column, and removing whole-row repeats removes exactly the copies. That
+    plans a hash aggregate keyed on the columns, with no per-row ``first``
+    buffers that would force a sort-based one.
+
+    Apply it after filters and projections: copies pass or fail every filter
+    together, and the shuffle then carries only the columns still needed. The
+    map-side partial aggregate collapses copies within each task before the
+    shuffle, so even a line landed so often that its copies are a large share
+    of the log reaches its reducer as one row per task.
     """
-    return df.dropDuplicates(LINE_KEY)
+    return df.distinct()
 
 
 def scan_pagecount_files(lines: DataFrame, prefix: str = LOG_PREFIX) -> DataFrame:
