@@ -68,10 +68,13 @@ def table_path(folder: str, table: str) -> str:
 
 
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and cut its lineage.
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    The data survive the loss of any executor, and later steps read it back
-    instead of recomputing the plan that produced it.
+    The data survive the loss of any executor, later steps read the table
+    instead of recomputing the plan that produced it, and, being columnar and
+    compressed, each reader fetches only the columns it uses.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = work_dir(spark, "stage")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
