@@ -6,6 +6,7 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from viewcast.functions import (
     bucket_of,
@@ -77,3 +78,18 @@ def test_buckets_truncate_toward_zero(spark, views, width):
     df = spark.createDataFrame([(v,) for v in views], "v BIGINT")
     got = [r[0] for r in df.select(bucket_of("v", width)).collect()]
     assert got == [(abs(v) // width) * (1 if v >= 0 else -1) for v in views]
+
+
+def test_file_hour_is_utc_in_any_session_zone(spark):
+    from datetime import datetime, timezone
+
+    from viewcast.functions import file_day, file_hour
+    names = frame(spark, ["pagecounts-20260302-130000-017.gz", "projectcounts-x", "pagecounts-1"])
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        rows = names.select(F.unix_timestamp(file_hour("s")), file_day("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    want = int(datetime(2026, 3, 2, 13, tzinfo=timezone.utc).timestamp())
+    assert [tuple(r) for r in rows] == [(want, "20260302"), (None, ""), (None, "")]

@@ -7,6 +7,7 @@ from viewcast.functions.text import (
     bucket_of,
     feature_words,
     fields,
+    file_day,
     file_hour,
     in_int32,
     plain_decimal,
@@ -24,6 +25,7 @@ __all__ = [
     "bucket_of",
     "feature_words",
     "fields",
+    "file_day",
     "file_hour",
     "in_int32",
     "plain_decimal",

@@ -98,6 +98,19 @@ def plain_decimal(value: Column | str) -> Column:
 
 
 def file_hour(file_name: Column | str) -> Column:
-    """The hour in a log file name, ``pagecounts-yyyyMMdd-HH0000-…``, as a UTC timestamp."""
+    """The hour in a log file name, ``pagecounts-yyyyMMdd-HH0000-…``, as a UTC
+    timestamp whatever the session time zone; NULL when the name has none."""
     stamp = F.regexp_extract(_col(file_name), r"(\d{8}-\d{6})", 1)
-    return F.when(stamp != "", F.try_to_timestamp(stamp, F.lit("yyyyMMdd-HHmmss")))
+
+    def part(start: int, length: int) -> Column:
+        return F.substring(stamp, start, length).cast("int")
+
+    made = F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), part(12, 2),
+                                part(14, 2), F.lit("UTC"))
+    return F.when(stamp != "", made)
+
+
+def file_day(file_name: Column | str) -> Column:
+    """The ``yyyyMMdd`` day in a log file name (empty when the name has none);
+    such strings sort in time order."""
+    return F.regexp_extract(_col(file_name), r"(\d{8})-\d{6}", 1)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.functions import file_hour
+from viewcast.functions import file_day
 from viewcast.operators import corpus, evaluation, scoring
 from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH, sample_titles
 from viewcast.operators.model import FIXED_VOCAB_SIZE, Model
@@ -217,23 +217,21 @@ COMPARISON_SCHEMA = ("title STRING, predicted_bucket INT, avg_views DOUBLE, actu
 def held_out_forecast(lines: DataFrame) -> DataFrame:
     """Forecast the last day of the log with a model trained on the days before it.
 
-    The held-out day starts at midnight (UTC) of the latest file hour. The
+    The held-out day is the latest ``yyyyMMdd`` day in the file names (UTC). The
     model is trained on earlier files only; the titles are the distinct
     popular titles of the held-out day, and each forecast's rank-1 bucket is
     compared with the bucket of the title's mean views on that day, so the
     accuracy is measured on lines the model never saw.
     """
-    hour = file_hour("file_name")
-    last = lines.where(F.col("file_name").startswith(LOG_PREFIX)).agg(
-        F.max(F.date_trunc("day", hour))).first()[0]
-    if last is None:
+    day = file_day("file_name")
+    last = lines.where(F.col("file_name").startswith(LOG_PREFIX)).agg(F.max(day)).first()[0]
+    if not last:
         return lines.sparkSession.createDataFrame([], COMPARISON_SCHEMA)
-    cutoff = F.lit(last).cast("timestamp")
-    earlier = lines.where(hour < cutoff)
-    later = lines.where(hour >= cutoff)
+    earlier = lines.where(day < F.lit(last))
+    later = lines.where(day >= F.lit(last))
     model = pipeline.train_on_log(earlier)
-    day = pipeline.shared_valid_records(later)
-    titles = pipeline.popular_from_valid(day).distinct()
+    held_out = pipeline.shared_valid_records(later)
+    titles = pipeline.popular_from_valid(held_out).distinct()
     predictions = scoring.predict_titles(titles, model)
-    means = evaluation.average_views(day, titles, deduplicate=False)
+    means = evaluation.average_views(held_out, titles, deduplicate=False)
     return evaluation.forecast_vs_truth(predictions, means)
