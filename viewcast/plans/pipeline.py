@@ -68,12 +68,11 @@ def train_on_log(lines: DataFrame, width: int = DEFAULT_WIDTH, max_len: int = DE
                  vocab_size: int | None = None) -> Model:
     """Train the model on a log. ``vocab_size`` defaults to the log's own ``V``.
 
-    The vocabulary ignores line copies, so it reads the log directly; only
-    the training records pay for de-duplication. Jobs that also need the
-    popular titles use :func:`shared_valid_records` and :func:`train_on_valid`.
+    The log is parsed and de-duplicated once into a compressed Parquet table
+    of valid records; the vocabulary and the training counts each read only
+    the columns they need from it, instead of parsing the raw lines twice.
     """
-    v = vocab_size_of(log_records(lines), max_len) if vocab_size is None else vocab_size
-    return train_model(training_records(lines, width), v, width, max_len)
+    return train_on_valid(shared_valid_records(lines), width, max_len, vocab_size)
 
 
 def popular_from_valid(valid: DataFrame) -> DataFrame:
