@@ -80,3 +80,29 @@ def test_ingest_quarantine_holds_field_count_lines(spark, lines, scratch):
     want = sorted(tuple(r) for r in quarantine_lines(scan_pagecount_files(lines)).where(
         F.col("reason") == "field_count").collect())
     assert got == want
+
+
+def test_ledger_reuses_finished_steps_and_redoes_failed_ones(spark, scratch):
+    from viewcast.plans.ledger import RunLedger
+    run = os.path.join(scratch, "ledger")
+    calls = []
+
+    def write(tag):
+        def step(path):
+            calls.append(tag)
+            spark.createDataFrame([(tag,)], "v STRING").write.parquet(path)
+        return step
+
+    def broken(path):
+        calls.append("broken")
+        raise RuntimeError("stopped before the step finished")
+
+    ledger = RunLedger(spark, run)
+    first = ledger.run("a", write("a"))
+    with pytest.raises(RuntimeError):
+        ledger.run("b", broken)
+    again = RunLedger(spark, run)
+    assert again.run("a", write("a-again")) == first
+    second = again.run("b", write("b"))
+    assert calls == ["a", "broken", "b"]
+    assert [r["v"] for r in spark.read.parquet(second).collect()] == ["b"]
