@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from viewcast.functions import fields, in_int32, strict_int, strict_long, valid_title
@@ -57,11 +57,15 @@ def validate_model_export(model_lines: DataFrame) -> DataFrame:
     likes = likelihood_lines(model_lines).where(
         F.col("bucket").isNotNull() & F.col("inverse_p").isNotNull())
     totals = total_lines(model_lines).groupBy("bucket").agg(F.sum("total").alias("total"))
-    per_key = Window.partitionBy("word", "bucket")
-    likes = likes.withColumn("_copies", F.count(F.lit(1)).over(per_key))
+    # Keys on more than one line, counted with partial aggregation (a key
+    # repeated on a large share of the lines never gathers in one task) and
+    # joined back; repeats are rare, so the list is usually broadcast.
+    repeated = likes.groupBy("word", "bucket").agg(F.count(F.lit(1)).alias("_copies")) \
+        .where(F.col("_copies") > 1).select("word", "bucket", F.lit(True).alias("_repeated"))
+    likes = likes.join(bounded_broadcast(repeated), ["word", "bucket"], "left")
     likes = likes.join(bounded_broadcast(totals), "bucket", "left")
     like_problem = (
-        F.when(F.col("_copies") > 1, F.lit("repeated_key"))
+        F.when(F.col("_repeated"), F.lit("repeated_key"))
         .when(F.col("total").isNull(), F.lit("no_total"))
         .when((F.col("inverse_p") < 1) | (F.col("inverse_p") > F.col("total")),
               F.lit("out_of_range"))
