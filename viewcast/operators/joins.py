@@ -12,28 +12,24 @@ SMALL_ROWS = 2_000_000
 SMALL_BYTES = 64 * 1024 * 1024
 
 
-def is_small(df: DataFrame, max_rows: int = SMALL_ROWS, max_bytes: int = SMALL_BYTES) -> bool:
+def is_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None = None) -> bool:
     """True when ``df`` has at most ``max_rows`` rows and about ``max_bytes`` bytes.
 
-    Looks at no more than ``max_rows + 1`` rows, so the check stops early on a
-    large input. Pass a materialized DataFrame to avoid computing it twice.
+    Every task counts its own rows and characters, so one row per task is all
+    that meets in the last step. Pass a stored table: its rows are read once
+    here and again by the query that joins it.
     """
+    max_rows = SMALL_ROWS if max_rows is None else max_rows
+    max_bytes = SMALL_BYTES if max_bytes is None else max_bytes
     strings = [name for name, kind in df.dtypes if kind == "string"]
-    measures = [F.count(F.lit(1)).alias("rows")]
-    if strings:
-        lengths = [F.coalesce(F.length(c), F.lit(0)) for c in strings]
-        total = lengths[0]
-        for extra in lengths[1:]:
-            total = total + extra
-        measures.append(F.sum(total).alias("chars"))
-    row = df.limit(max_rows + 1).agg(*measures).first()
-    rows = int(row["rows"])
-    size = rows * 8 * len(df.columns) + (int(row["chars"] or 0) if strings else 0)
-    return rows <= max_rows and size <= max_bytes
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = SMALL_ROWS,
-                      max_bytes: int = SMALL_BYTES) -> DataFrame:
+    chars = sum((F.coalesce(F.length(F.col(f"`{c}`")), F.lit(0)) for c in strings), F.lit(0))
+    row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(chars).alias("chars")).first()
+    size = row["rows"] * 8 * len(df.columns) + int(row["chars"] or 0)
+    return row["rows"] <= max_rows and size <= max_bytes
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int | None = None,
+                      max_bytes: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its size is checked to be small.
 
     Otherwise it is returned as is, and Spark joins it by shuffling both sides,
