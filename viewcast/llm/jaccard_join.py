@@ -185,7 +185,8 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
                       F.coalesce("members", F.lit(1)).alias("members"), F.explode("prefix").alias("token")))
     spread = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
     tokens = reliable_checkpoint(tokens.join(spread, "token", "left_semi"))
-    matrix = tokens.groupBy("token", "grp", "members").agg(F.min("n").alias("low"), F.max("n").alias("high"))
+    matrix = tokens.groupBy("token", "grp", "members").agg(
+        F.min("n").alias("low"), F.max("n").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"))
     q, m = tokens.alias("q"), matrix.alias("m")
     fits = lambda low, high: ((F.col(high) * 100 >= F.col("q.n") * threshold)
                               & (F.col(low) * threshold <= F.col("q.n") * 100))
@@ -193,9 +194,14 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
                      & (F.struct("q.members", "q.grp") < F.struct("m.members", "m.grp"))
                      & fits("m.low", "m.high"))
               .groupBy("q.node", "q.n", "m.grp")
-              .agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"))
+              .agg(F.count(F.lit(1)).alias("shared"), F.min("low").alias("low"), F.max("high").alias("high"),
+                   F.array_distinct(F.array(F.min("first"), F.max("first"), F.min("last"), F.max("last"))).alias("some"))
               .where(_may_link(F.col("shared"), F.col("n"), F.col("low"), F.col("high"), threshold)))
-    opened = reliable_checkpoint(opened.select("node", F.col("grp").alias("other")))
+    opened = reliable_checkpoint(opened.select("node", F.col("grp").alias("other"), "some"))
+    # One link joins a node to a whole group, so a few members are tried before all others.
+    tried = verified_links(opened.select(F.explode("some").alias("a"), F.col("node").alias("b")), docs, width, threshold)
+    opened = opened.join(bounded_broadcast(tried), (F.col("b") == F.col("node")) & F.array_contains("some", F.col("a")),
+                         "left_anti").select("node", "other")
     asked = tokens.join(opened, "node").select("node", "n", "token", "other").alias("q")
     pairs = (asked.join(tokens.alias("m"), (F.col("q.token") == F.col("m.token"))
                         & (F.col("q.other") == F.col("m.grp")) & fits("m.n", "m.n"))
@@ -203,7 +209,7 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
                       F.col("q.n").alias("n"), F.col("m.n").alias("size"))
              .agg(F.count(F.lit(1)).alias("shared"))
              .where(_may_link(F.col("shared"), F.col("n"), F.col("size"), F.col("size"), threshold)))
-    return verified_links(pairs.select("a", "b"), docs, width, threshold)
+    return tried.unionAll(verified_links(pairs.select("a", "b"), docs, width, threshold))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, threshold: int = THRESHOLD) -> DataFrame:
