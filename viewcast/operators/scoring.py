@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import title_token_array
-from viewcast.operators.features import DEFAULT_MAX_LEN
 from viewcast.operators.joins import bounded_broadcast
 from viewcast.operators.model import Model, bucket_priors
 
@@ -36,15 +35,12 @@ def scoring_tokens(titles: DataFrame) -> DataFrame:
                               F.posexplode("_t").alias("pos", "word"))
 
 
-def _model_words(tokens: DataFrame, max_len: int) -> DataFrame:
-    """Tokens that can match a model word: 1 to ``max_len`` characters."""
-    return tokens.where(F.length("word").between(1, max_len))
+def candidate_buckets(tokens: DataFrame, likelihoods: DataFrame, totals: DataFrame) -> DataFrame:
+    """``(title, bucket)`` pairs where the bucket has a total and shares a word.
 
-
-def candidate_buckets(tokens: DataFrame, likelihoods: DataFrame, totals: DataFrame,
-                      max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
-    """``(title, bucket)`` pairs where the bucket has a total and shares a word."""
-    matched = _model_words(tokens, max_len).select("title", "word").join(
+    The model decides which words count, whatever their length.
+    """
+    matched = tokens.where("word <> ''").select("title", "word").join(
         likelihoods.select("word", "bucket"), "word")
     pairs = matched.select("title", "bucket").distinct()
     kept = pairs.join(bounded_broadcast(totals.select("bucket")), "bucket", "left_semi")
@@ -52,8 +48,7 @@ def candidate_buckets(tokens: DataFrame, likelihoods: DataFrame, totals: DataFra
 
 
 def smoothed_factors(candidates: DataFrame, tokens: DataFrame, likelihoods: DataFrame,
-                     totals: DataFrame, vocab_size: int,
-                     max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+                     totals: DataFrame, vocab_size: int) -> DataFrame:
     """One row per candidate (title, bucket) and token position with its factor.
 
     ``factor`` is the pair's inverse likelihood when seen, else ``V + N_k``.
@@ -62,9 +57,7 @@ def smoothed_factors(candidates: DataFrame, tokens: DataFrame, likelihoods: Data
     """
     per_pos = candidates.join(tokens.select("title", "pos", "word"), "title")
     with_total = per_pos.join(bounded_broadcast(totals.select("bucket", "total")), "bucket")
-    model = likelihoods.select("word", "bucket", "inverse_p").where(
-        F.length("word").between(1, max_len))
-    looked_up = with_total.join(model, ["bucket", "word"], "left")
+    looked_up = with_total.join(likelihoods.select("word", "bucket", "inverse_p"), ["bucket", "word"], "left")
     factor = F.coalesce(F.col("inverse_p"),
                         F.lit(float(vocab_size)) + F.col("total").cast("double"))
     return looked_up.select("title", "bucket", "pos", "word", factor.alias("factor"))
@@ -79,7 +72,7 @@ def scores_from_factors(factors: DataFrame, priors: DataFrame) -> DataFrame:
 
 
 def bucket_scores(tokens: DataFrame, likelihoods: DataFrame, priors: DataFrame,
-                  vocab_size: int, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
+                  vocab_size: int) -> DataFrame:
     """Log score per title and candidate bucket, from matched tokens only.
 
     Unseen tokens all share the factor ``V + N_k``, so a title's score needs
@@ -88,7 +81,7 @@ def bucket_scores(tokens: DataFrame, likelihoods: DataFrame, priors: DataFrame,
     token-to-model join therefore emits one row per matching (token, bucket)
     instead of every token for every candidate bucket.
     """
-    matched = _model_words(tokens, max_len).join(
+    matched = tokens.where("word <> ''").join(
         likelihoods.select("word", "bucket", "inverse_p"), "word")
     per_pair = matched.groupBy("title", "bucket").agg(
         F.max("n_tokens").alias("_len"),
@@ -122,6 +115,5 @@ def predict_titles(titles: DataFrame, model: Model) -> DataFrame:
     """
     tokens = scoring_tokens(distinct_titles(titles))
     priors = bucket_priors(model.totals, model.record_count())
-    scores = bucket_scores(tokens, model.likelihoods, priors, model.vocab_size,
-                           model.max_word_length)
+    scores = bucket_scores(tokens, model.likelihoods, priors, model.vocab_size)
     return rank_buckets(scores)

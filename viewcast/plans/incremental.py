@@ -8,8 +8,6 @@ hour twice and never deletes anything.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -17,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from viewcast.functions import fields, file_hour, strict_long
 from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH, view_buckets
 from viewcast.operators.model import bucket_word_counts, split_counts, word_likelihoods
+from viewcast.plans.ledger import RunLedger
 from viewcast.sources import store
 from viewcast.sources.logs import LOG_PREFIX, log_lines, once_per_line, parse_lines
 from viewcast.session import reliable_checkpoint
@@ -37,7 +36,8 @@ def ingest_log_files(spark: SparkSession, lines: DataFrame, root: str,
     spreads over as many tasks as its size needs. A rerun publishes a new
     version that replaces the old one for every reader.
     """
-    raw = log_lines(lines, LOG_PREFIX).withColumn("file_hour", file_hour("file_name"))
+    # Hours are stored as seconds: as local times, two of them share a name when clocks go back.
+    raw = log_lines(lines, LOG_PREFIX).withColumn("file_hour", F.unix_seconds(file_hour("file_name")))
     slot = F.pmod(F.xxhash64("file_name", "line_no"), F.lit(slots))
     once = once_per_line(raw).withColumn("_slot", slot).repartitionByRange("file_hour", "_slot")
     # Records and quarantined lines leave in one pass: one scan, one shuffle
@@ -64,14 +64,18 @@ def read_ingested(spark: SparkSession, root: str) -> DataFrame:
     folder = store.current_version(spark, root)
     table = spark.read.option("basePath", f"{folder}/lines/kind=record").parquet(
         f"{folder}/lines/kind=record")
-    return table.select("file_name", "line_no", "file_hour", "project", "title", "views", "bytes")
+    hour = F.timestamp_seconds(F.col("file_hour").cast("bigint")).alias("file_hour")
+    return table.select("file_name", "line_no", hour, "project", "title", "views", "bytes")
 
 
 def read_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Lines the current ingest set aside: ``file_name, line_no, line, reason``."""
     folder = store.current_version(spark, root)
-    table = spark.read.schema("file_name STRING, line_no BIGINT, line STRING, reason STRING") \
-        .parquet(f"{folder}/lines/kind=quarantine")
+    schema = "file_name STRING, line_no BIGINT, line STRING, reason STRING"
+    try:
+        table = spark.read.schema(schema).parquet(f"{folder}/lines/kind=quarantine")
+    except AnalysisException:  # a clean log has no such folder
+        return spark.createDataFrame([], schema)
     return table.select("file_name", "line_no", "line", "reason")
 
 
@@ -126,14 +130,6 @@ def merge_all_landed(spark: SparkSession, lines: DataFrame, root: str,
     return store.read_current(spark, root, "counts")
 
 
-def _committed_hours(spark: SparkSession, steps_dir: str) -> DataFrame | None:
-    """Committed hour outputs: ``bucket, word, n, hour, attempt`` (None before any)."""
-    try:
-        return spark.read.schema(COUNTS_SCHEMA + ", hour STRING, attempt STRING").parquet(steps_dir)
-    except AnalysisException:
-        return None
-
-
 def backfill_by_hour(spark: SparkSession, records: DataFrame, run_dir: str,
                      width: int = DEFAULT_WIDTH, max_len: int = DEFAULT_MAX_LEN,
                      stop_after: int | None = None) -> DataFrame | None:
@@ -141,41 +137,34 @@ def backfill_by_hour(spark: SparkSession, records: DataFrame, run_dir: str,
 
     ``records`` is the ingested table (see :func:`ingest_log_files`): each line
     once, partitioned by ``file_hour``, so every step reads only its own hour.
-    Each hour's counts are committed to ``<run_dir>/hours/hour=H/attempt=A``
-    before the next hour starts; Spark's file commit makes an hour visible
-    only once complete, so the committed hours are the checkpoint and the
-    counts after an hour are the sum of all committed hours up to it. A rerun
-    with the same ``run_dir`` resumes at the first uncommitted hour (an hour
-    with no training record is simply redone). ``stop_after`` ends the run
-    after that many new hours and returns ``None`` while hours remain;
-    otherwise the likelihoods of the whole log are returned.
+    Each hour's counts are one step of the run's ledger, recorded only after its
+    write has returned, so a half-written hour is redone and never read. A rerun
+    with the same ``run_dir`` resumes at the first unrecorded hour. Records of a
+    file without an hour in its name belong to no step, so they stop the job.
+    ``stop_after`` ends the run after that many new hours and returns ``None``
+    while hours remain; otherwise the likelihoods of the whole log are returned.
     """
-    steps_dir = f"{run_dir.rstrip('/')}/hours"
-    committed = _committed_hours(spark, steps_dir)
-    done = set() if committed is None else {
-        r["hour"] for r in committed.select("hour").distinct().collect()}
-    stamp = F.date_format("file_hour", "yyyyMMdd-HHmmss")
-    hours = sorted(r["hour"] for r in records.select(stamp.alias("hour")).distinct().collect()
-                   if r["hour"] is not None)
+    hours = [r["hour"] for r in records.select(F.unix_seconds("file_hour").alias("hour")).distinct().collect()]
+    if None in hours:
+        names = records.where("file_hour IS NULL").select("file_name").distinct().limit(5).collect()
+        raise ValueError(f"no hour in the names of log files such as {[r['file_name'] for r in names]}")
+    ledger = RunLedger(spark, run_dir)
+    done = ledger.completed()
     folded = 0
-    for hour in hours:
-        if hour in done:
+    for hour in sorted(hours):
+        step = f"hours/{hour}"
+        if step in done:
             continue
         if stop_after is not None and folded >= stop_after:
             return None
-        moment = F.to_timestamp(F.lit(hour), "yyyyMMdd-HHmmss")
-        delta = bucket_word_counts(view_buckets(records.where(F.col("file_hour") == moment), width),
-                                   max_len)
-        delta.write.parquet(f"{steps_dir}/hour={hour}/attempt={uuid.uuid4().hex[:12]}")
+        moment = F.timestamp_seconds(F.lit(hour))
+        delta = bucket_word_counts(view_buckets(records.where(F.col("file_hour") == moment), width), max_len)
+        done[step] = ledger.run(step, delta.write.parquet, done)
         folded += 1
-    committed = _committed_hours(spark, steps_dir)
-    if committed is None:
-        counts = spark.createDataFrame([], COUNTS_SCHEMA)
-    else:
-        # An hour committed twice (a rerun racing a finished one) counts once.
-        first = committed.groupBy("hour").agg(F.min("attempt").alias("attempt"))
-        kept = committed.join(F.broadcast(first), ["hour", "attempt"], "left_semi")
-        counts = kept.groupBy("bucket", "word").agg(F.sum("n").cast("bigint").alias("n"))
+    paths = [done[f"hours/{hour}"] for hour in hours]
+    committed = (spark.read.schema(COUNTS_SCHEMA).parquet(*paths) if paths
+                 else spark.createDataFrame([], COUNTS_SCHEMA))
+    counts = committed.groupBy("bucket", "word").agg(F.sum("n").cast("bigint").alias("n"))
     words, totals = split_counts(reliable_checkpoint(counts))
     return word_likelihoods(words, totals).select("word", "bucket", "inverse_p")
 

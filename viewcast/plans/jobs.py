@@ -109,10 +109,12 @@ def stored_model(spark: SparkSession, model_lines: DataFrame,
                  vocab_size: int = FIXED_VOCAB_SIZE) -> Model:
     """A model read from an export: published likelihoods and summed totals.
 
-    Fails when the export has no totals at all.
+    Fails when the export has no likelihoods or no totals at all.
     """
     likelihoods = reliable_checkpoint(published_likelihoods(model_lines))
     totals = reliable_checkpoint(model_text.import_bucket_totals(model_lines))
+    if likelihoods.isEmpty():
+        raise FileNotFoundError("the model export holds no likelihoods")
     if totals.isEmpty():
         raise FileNotFoundError("the model export holds no bucket totals")
     return Model(likelihoods, totals, vocab_size)

@@ -53,13 +53,9 @@ def import_likelihoods(model_lines: DataFrame) -> DataFrame:
     typed = likelihood_lines(model_lines)
     bad = F.col("bucket").isNull() | F.col("inverse_p").isNull()
     message = F.concat(F.lit("unparsable likelihood line: "), F.col("line"))
-    return typed.select(
-        "file_name",
-        "line_no",
-        "word",
-        F.when(bad, F.raise_error(message)).otherwise(F.col("bucket")).cast("int").alias("bucket"),
-        "inverse_p",
-    )
+    # As a filter, the check also runs when no column is read, as in a count.
+    checked = typed.where(F.when(bad, F.raise_error(message).cast("boolean")).otherwise(F.lit(True)))
+    return checked.select("file_name", "line_no", "word", "bucket", "inverse_p")
 
 
 def total_lines(model_lines: DataFrame) -> DataFrame:

@@ -120,31 +120,36 @@ def lookup_model_words(stored: DataFrame, words: DataFrame | list[str]) -> DataF
 
 def write_predictions(ranked: DataFrame, path: str, per_title: bool = False) -> None:
     """Store rankings. ``per_title=True`` makes one folder per title holding its
-    buckets one per line, best first, without scores; otherwise Parquet."""
+    buckets one per line, best first, without scores; otherwise Parquet.
+
+    Titles can be longer than a folder's name may be, so a title's folder is named by
+    its SHA-256 hash, and ``titles`` beside ``buckets`` lists the full title of each."""
     if not per_title:
         ranked.write.mode("errorifexists").parquet(path)
         return
     # One task per title writes one file per title folder, in rank order.
-    laid_out = ranked.repartition("title").sortWithinPartitions("title", "rank")
-    laid_out.select(F.col("bucket").cast("string").alias("value"), "title") \
-        .write.mode("errorifexists").partitionBy("title").text(path)
+    keyed = ranked.withColumn("title_key", F.sha2("title", 256))
+    keyed.select("title_key", "title").distinct().write.mode("errorifexists").parquet(f"{path}/titles")
+    laid_out = keyed.repartition("title_key").sortWithinPartitions("title_key", "rank")
+    laid_out.select(F.col("bucket").cast("string").alias("value"), "title_key") \
+        .write.mode("errorifexists").partitionBy("title_key").text(f"{path}/buckets")
 
 
 def read_predictions_layout(spark: SparkSession, path: str) -> DataFrame:
     """Read the per-title layout back as ``title, rank, bucket``.
 
-    The title is read with an explicit string schema, so '007' stays '007'.
     Rank is the line's position in its title's file.
     """
-    raw = spark.read.schema("value STRING, title STRING").text(path)
+    raw = spark.read.schema("value STRING, title_key STRING").text(f"{path}/buckets")
     positioned = raw.select(
-        F.coalesce("title", F.lit("")).alias("title"),
+        "title_key",
         F.col("value").cast("int").alias("bucket"),
         F.col("_metadata.file_path").alias("_file"),
         F.monotonically_increasing_id().alias("_pos"),
     )
-    order = Window.partitionBy("title").orderBy("_file", "_pos")
-    return positioned.select("title", F.row_number().over(order).alias("rank"), "bucket")
+    order = Window.partitionBy("title_key").orderBy("_file", "_pos")
+    ranked = positioned.select("title_key", F.row_number().over(order).alias("rank"), "bucket")
+    return ranked.join(spark.read.parquet(f"{path}/titles"), "title_key").select("title", "rank", "bucket")
 
 
 def write_report(df: DataFrame, path: str, sep: str = " ") -> None:
