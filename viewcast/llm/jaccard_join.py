@@ -36,6 +36,7 @@ from viewcast.session import reliable_checkpoint
 THRESHOLD = 75          # percent of the union that two sets must share
 FREQUENT = 1 << 20      # most frequent tokens that are ordered last
 MIN_HASHES = 4          # grouping keys of a node
+PARTS = 16              # parts of a group that are compared apart
 _CHUNK_TOKENS = 4_000_000
 
 
@@ -202,13 +203,17 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
     tried = verified_links(opened.select(F.explode("some").alias("a"), F.col("node").alias("b")), docs, width, threshold)
     opened = opened.join(bounded_broadcast(tried), (F.col("b") == F.col("node")) & F.array_contains("some", F.col("a")),
                          "left_anti").select("node", "other")
-    asked = tokens.join(opened, "node").select("node", "n", "token", "other").alias("q")
-    pairs = (asked.join(tokens.alias("m"), (F.col("q.token") == F.col("m.token"))
-                        & (F.col("q.other") == F.col("m.grp")) & fits("m.n", "m.n"))
-             .groupBy(F.col("q.node").alias("b"), F.col("m.node").alias("a"),
-                      F.col("q.n").alias("n"), F.col("m.n").alias("size"))
-             .agg(F.count(F.lit(1)).alias("shared"))
-             .where(_may_link(F.col("shared"), F.col("n"), F.col("size"), F.col("size"), threshold)))
+    # Each opened group is dealt over PARTS, so that no task compares a whole large group.
+    prefixes = nodes.select("node", F.col("n_shingles").alias("n"), "prefix")
+    asked = prefixes.join(opened, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("q")
+    members = (prefixes.join(placed.select("node", "grp"), "node", "left")
+               .withColumns({"grp": F.coalesce("grp", "node"), "part": F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")})
+               .join(opened.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").alias("m"))
+    shared = F.size(F.array_intersect("q.prefix", "m.prefix"))
+    pairs = asked.join(members, (F.col("q.other") == F.col("m.grp")) & (F.col("q.part") == F.col("m.part"))
+                       & fits("m.n", "m.n") & (shared > 0)
+                       & _may_link(shared, F.col("q.n"), F.col("m.n"), F.col("m.n"), threshold))
+    pairs = pairs.select(F.col("m.node").alias("a"), F.col("q.node").alias("b"))
     return tried.unionAll(verified_links(pairs.select("a", "b"), docs, width, threshold))
 
 
