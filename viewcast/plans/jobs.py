@@ -38,11 +38,13 @@ def profile_job(lines: DataFrame, out: str) -> DataFrame:
 def vocabulary_job(lines: DataFrame, out: str) -> tuple[DataFrame, DataFrame]:
     """Write the distinct title words, one per line, and the vocabulary statistics.
 
-    Returns ``(words, stats)``; the stats are also written to ``<out>_stats``.
+    Returns ``(words, stats)``; the stats are also written to ``<out>_stats``. The log
+    is parsed once for both.
     """
-    words = reliable_checkpoint(corpus.vocabulary(pipeline.log_records(lines)))
+    valid = pipeline.shared_valid_records(lines)
+    words = reliable_checkpoint(corpus.vocabulary(valid))
     store.write_report(words, out)
-    stats = reliable_checkpoint(corpus.vocabulary_stats(pipeline.valid_records(lines)))
+    stats = reliable_checkpoint(corpus.vocabulary_stats(valid))
     store.write_report(stats.coalesce(1), f"{out.rstrip('/')}_stats", " ")
     return words, stats
 
