@@ -8,12 +8,15 @@ those links and loses none:
    its set, in a global token order with frequent tokens last, that must share
    a token with the prefix of any set it links to.
 2. Similar nodes are grouped: nodes with a common min-hash are compared with
-   the smallest of them, and the components of the links found are the groups.
-   Members of a group never need to be compared again.
+   the smallest of them. The components of the links found are *kernels*, whose
+   members never need to be compared again. A kernel that is similar to another
+   one, but not enough for a link, joins its group, so that near misses of one
+   text do not each form a group of their own.
 3. The token-group matrix holds, per group, the union of its members' prefix
    tokens. A node of a smaller group counts its tokens in each larger group's
    union; that count bounds its overlap with every member. Only groups whose
    bound reaches the needed overlap are opened and compared member by member.
+   Nodes outside the largest kernel of their group open their own group too.
 
 The token order only decides how much work is saved: ``FREQUENT`` bounds the
 list of frequent tokens that tasks receive, whatever the corpus size.
@@ -34,6 +37,7 @@ from viewcast.operators.joins import bounded_broadcast
 from viewcast.session import reliable_checkpoint
 
 THRESHOLD = 75          # percent of the union that two sets must share
+SIMILAR = 50            # percent from which unlinked nodes may share a group
 FREQUENT = 1 << 20      # most frequent tokens that are ordered last
 MIN_HASHES = 4          # grouping keys of a node
 PARTS = 16              # parts of a group that are compared apart
@@ -122,9 +126,8 @@ def document_sets(docs: DataFrame, width: int = WIDTH, threshold: int = THRESHOL
         sets, f"doc_id {kind}, n_shingles long, sig1 long, sig2 long, keys array<long>, prefix array<long>")
 
 
-def verified_links(pairs: DataFrame, docs: DataFrame, width: int = WIDTH,
-                   threshold: int = THRESHOLD) -> DataFrame:
-    """Keep the pairs ``a, b`` whose whole texts reach the threshold."""
+def compared(pairs: DataFrame, docs: DataFrame, width: int, least: int) -> DataFrame:
+    """The pairs ``a, b`` whose whole texts share at least ``least`` percent, with that ``percent``."""
     pairs = reliable_checkpoint(pairs.select("a", "b").distinct())
     ids = pairs.select(F.col("a").alias("doc_id")).unionAll(pairs.select("b")).distinct()
     texts = docs.select("doc_id", "text").join(
@@ -134,23 +137,30 @@ def verified_links(pairs: DataFrame, docs: DataFrame, width: int = WIDTH,
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, last, left = [], None, None
+            percent, last, left = [], None, None
             for a, one, other in zip(*(batch.column(i).to_pylist() for i in (0, 2, 3))):
                 if a != last:
                     last, left = a, shingle_set(one, width)
                 right = shingle_set(other, width)
                 common = len(np.intersect1d(left, right, assume_unique=True))
-                keep.append(100 * common >= threshold * (len(left) + len(right) - common) > 0)
+                percent.append(100 * common // max(1, len(left) + len(right) - common))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                [batch.column(0), batch.column(1), pa.array(percent, pa.int64())], ["a", "b", "percent"])
 
     kind = pairs.schema["a"].dataType.simpleString()
     return reliable_checkpoint(
-        both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}"))
+        both.select("a", "b", "text_a", "text_b").mapInArrow(compare, f"a {kind}, b {kind}, percent long")
+        .where(F.col("percent") >= least))
+
+
+def verified_links(pairs: DataFrame, docs: DataFrame, width: int = WIDTH,
+                   threshold: int = THRESHOLD) -> DataFrame:
+    """Keep the pairs ``a, b`` whose whole texts reach the threshold."""
+    return compared(pairs, docs, width, threshold).select("a", "b")
 
 
-def _group_links(nodes: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
-    """Links of nodes to the smallest node that has a min-hash in common with them."""
+def _hub_pairs(nodes: DataFrame, docs: DataFrame, width: int, threshold: int) -> DataFrame:
+    """Similarity of nodes to the smallest node that has a min-hash in common with them."""
     keyed = nodes.select("node", "n_shingles", F.posexplode("keys").alias("i", "key"))
     first = (keyed.groupBy("i", "key").agg(F.min(F.struct("node", "n_shingles")).alias("first"),
                                            F.count(F.lit(1)).alias("times"))
@@ -159,7 +169,27 @@ def _group_links(nodes: DataFrame, docs: DataFrame, width: int, threshold: int)
     pairs = keyed.join(first, ["i", "key"]).where(
         (F.col("a") != F.col("node"))
         & (F.greatest("size", "n_shingles") * threshold <= F.least("size", "n_shingles") * 100))
-    return verified_links(pairs.select("a", F.col("node").alias("b")), docs, width, threshold)
+    return compared(pairs.select("a", F.col("node").alias("b")), docs, width, min(SIMILAR, threshold))
+
+
+def _grouped(kernels: DataFrame, similar: DataFrame) -> DataFrame:
+    """Kernel and group of every node that has company: ``node, kernel, grp, members, main``.
+
+    ``similar(a, b)`` are pairs without a link. A kernel joins the smallest earlier kernel
+    that it is similar to. ``main`` is the largest kernel of the group.
+    """
+    alone = similar.select(F.explode(F.array("a", "b")).alias("node"))
+    named = reliable_checkpoint(kernels.select("node", F.col("component").alias("kernel"))
+                                .unionAll(alone.select("node", F.col("node").alias("kernel")))
+                                .groupBy("node").agg(F.min("kernel").alias("kernel")))
+    moved = (similar.join(named.withColumnsRenamed({"node": "a", "kernel": "to"}), "a")
+             .join(named.withColumnRenamed("node", "b"), "b").where("to < kernel")
+             .groupBy("kernel").agg(F.min("to").alias("to")))
+    placed = reliable_checkpoint(named.join(moved, "kernel", "left")
+                                 .select("node", "kernel", F.coalesce("to", "kernel").alias("grp")))
+    sizes = (placed.groupBy("grp", "kernel").count().groupBy("grp")
+             .agg(F.sum("count").alias("members"), F.max(F.struct("count", "kernel"))["kernel"].alias("main")))
+    return reliable_checkpoint(placed.join(sizes, "grp"))
 
 
 def _may_link(shared: F.Column, size: F.Column, low: F.Column, high: F.Column,
@@ -178,12 +208,11 @@ def _may_link(shared: F.Column, size: F.Column, low: F.Column, high: F.Column,
 
 def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
                     threshold: int) -> DataFrame:
-    """Links between nodes of different groups, through the token-group matrix."""
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    placed = groups.join(sizes, "component").select("node", F.col("component").alias("grp"), "members")
-    tokens = (nodes.join(placed, "node", "left")
-              .select("node", F.col("n_shingles").alias("n"), F.coalesce("grp", "node").alias("grp"),
-                      F.coalesce("members", F.lit(1)).alias("members"), F.explode("prefix").alias("token")))
+    """Links between nodes of different kernels, through the token-group matrix."""
+    placed = (nodes.join(groups, "node", "left")
+              .select("node", F.col("n_shingles").alias("n"), "prefix", F.coalesce("kernel", "node").alias("kernel"),
+                      F.coalesce("grp", "node").alias("grp"), F.coalesce("members", F.lit(1)).alias("members")))
+    tokens = placed.select("node", "n", "kernel", "grp", "members", F.explode("prefix").alias("token"))
     spread = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
     tokens = reliable_checkpoint(tokens.join(spread, "token", "left_semi"))
     matrix = tokens.groupBy("token", "grp", "members").agg(
@@ -199,22 +228,25 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
                    F.array_distinct(F.array(F.min("first"), F.max("first"), F.min("last"), F.max("last"))).alias("some"))
               .where(_may_link(F.col("shared"), F.col("n"), F.col("low"), F.col("high"), threshold)))
     opened = reliable_checkpoint(opened.select("node", F.col("grp").alias("other"), "some"))
-    # One link joins a node to a whole group, so a few members are tried before all others.
+    # One link joins a node to a whole kernel, so a few members are tried before all others.
     tried = verified_links(opened.select(F.explode("some").alias("a"), F.col("node").alias("b")), docs, width, threshold)
-    opened = opened.join(bounded_broadcast(tried), (F.col("b") == F.col("node")) & F.array_contains("some", F.col("a")),
-                         "left_anti").select("node", "other")
+    mixed = groups.where("kernel <> main")
+    linked = (tried.join(groups.select(F.col("node").alias("a"), "grp"), "a", "left")
+              .select(F.col("b").alias("node"), F.coalesce("grp", "a").alias("other"))
+              .join(mixed.select(F.col("grp").alias("other")).distinct(), "other", "left_anti").distinct())
+    opened = (opened.select("node", "other").join(bounded_broadcast(reliable_checkpoint(linked)), ["node", "other"], "left_anti")
+              .unionAll(mixed.select("node", F.col("grp").alias("other"))))
     # Each opened group is dealt over PARTS, so that no task compares a whole large group.
-    prefixes = nodes.select("node", F.col("n_shingles").alias("n"), "prefix")
-    asked = prefixes.join(opened, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("q")
-    members = (prefixes.join(placed.select("node", "grp"), "node", "left")
-               .withColumns({"grp": F.coalesce("grp", "node"), "part": F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int")})
+    opened = reliable_checkpoint(opened)
+    asked = (placed.join(opened, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("q"))
+    members = (placed.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int"))
                .join(opened.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").alias("m"))
     shared = F.size(F.array_intersect("q.prefix", "m.prefix"))
     pairs = asked.join(members, (F.col("q.other") == F.col("m.grp")) & (F.col("q.part") == F.col("m.part"))
-                       & fits("m.n", "m.n") & (shared > 0)
+                       & (F.col("q.kernel") != F.col("m.kernel")) & fits("m.n", "m.n") & (shared > 0)
                        & _may_link(shared, F.col("q.n"), F.col("m.n"), F.col("m.n"), threshold))
-    pairs = pairs.select(F.col("m.node").alias("a"), F.col("q.node").alias("b"))
-    return tried.unionAll(verified_links(pairs.select("a", "b"), docs, width, threshold))
+    pairs = pairs.select(F.least("m.node", "q.node").alias("a"), F.greatest("m.node", "q.node").alias("b"))
+    return tried.unionAll(verified_links(pairs, docs, width, threshold))
 
 
 def similar_documents(docs: DataFrame, width: int = WIDTH, threshold: int = THRESHOLD) -> DataFrame:
@@ -233,10 +265,11 @@ def similar_documents(docs: DataFrame, width: int = WIDTH, threshold: int = THRE
                                   .agg(F.min("doc_id").alias("node")))
     nodes = sets.join(bounded_broadcast(classes.select(F.col("node").alias("doc_id"))), "doc_id", "left_semi")
     nodes = nodes.withColumnRenamed("doc_id", "node")
-    links = _group_links(nodes, docs, width, threshold)
-    groups = reliable_checkpoint(components(links))
+    pairs = _hub_pairs(nodes, docs, width, threshold)
+    kernels = reliable_checkpoint(components(pairs.where(F.col("percent") >= threshold)))
+    groups = _grouped(kernels, pairs.where(F.col("percent") < threshold))
     more = _residual_links(nodes, groups, docs, width, threshold)
-    placed = components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
+    placed = components(kernels.select(F.col("node").alias("a"), F.col("component").alias("b")).unionAll(more))
     named = reliable_checkpoint(
         classes.join(bounded_broadcast(reliable_checkpoint(placed)), "node", "left")
         .select(*same, F.coalesce("component", "node").alias("component_id")))
