@@ -14,6 +14,7 @@ that succeeded, so a lost executor or a repeated task leaves nothing wrong behin
 from __future__ import annotations
 
 import hashlib
+import itertools
 import re
 import struct
 import uuid
@@ -67,13 +68,13 @@ def parse_record(data: bytes) -> dict:
     return headers | {"payload": payload}
 
 
-def write_archive(out, records: Iterator[bytes]) -> int:
-    """Write records to a binary file, up to ``ARCHIVE_BYTES`` of them; returns how many."""
+def write_archive(out, records: Iterator[bytes], archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """Write records to a binary file until it holds ``archive_bytes`` of them; returns how many."""
     first, held, count, size = [], 0, 0, 0
     for data in records:
         first.append(data)
         held += len(data)
-        if held >= TRAINING_BYTES:
+        if held >= min(TRAINING_BYTES, archive_bytes):
             break
     try:
         pieces = [x[i:i + 65536] for x in first for i in range(0, len(x), 65536)]
@@ -87,7 +88,7 @@ def write_archive(out, records: Iterator[bytes]) -> int:
     for data in first:
         out.write(compressor.compress(data))
         count, size = count + 1, size + len(data)
-    while size < ARCHIVE_BYTES and (data := next(records, None)) is not None:
+    while size < archive_bytes and (data := next(records, None)) is not None:
         out.write(compressor.compress(data))
         count, size = count + 1, size + len(data)
     return count
@@ -127,12 +128,15 @@ def plan_records(pages: DataFrame) -> DataFrame:
     return pages.join(bounded_broadcast(reliable_checkpoint(revisits)), "page_id", "left")
 
 
-def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z",
+               archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Archive every row of ``pages(page_id, url, html)`` under ``folder``.
 
     The payload is ``html`` in UTF-8, empty for null. Rows with a null ``page_id`` can't be
     named or referred to and make the job fail. Repeated rows are archived as often as
-    they come, and other columns are ignored. Returns the manifest: ``path, records``.
+    they come, and other columns are ignored. A task starts a new archive whenever one holds
+    ``archive_bytes`` of records. Returns the manifest: ``path, records``, and fails if it
+    does not list as many records as there are pages.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = open_folder(folder)
@@ -143,18 +147,18 @@ def write_warc(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z"
             name = f"{uuid.uuid4().hex}.warc.zst"
             store.create_dir(base, recursive=True)
             with store.open_output_stream(f"{base}/{name}", compression=None) as out:
-                count = write_archive(out, _chain(first, rows))
+                # Unlike a generator, chain leaves the rows open for the next archive.
+                count = write_archive(out, itertools.chain([first], rows), archive_bytes)
             yield pa.RecordBatch.from_arrays([pa.array([name]), pa.array([count], pa.int64())], ["path", "records"])
 
     named = plan_records(pages.select(
         F.when(F.col("page_id").isNull(), F.raise_error(F.lit("page_id is null"))).otherwise(F.col("page_id"))
         .cast("long").alias("page_id"), "url", "html")).select("page_id", "url", "html", "refers_to")
-    return reliable_checkpoint(named.mapInArrow(write, "path string, records long"))
-
-
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
+    manifest = reliable_checkpoint(named.mapInArrow(write, "path string, records long"))
+    written, wanted = manifest.agg(F.sum("records")).first()[0] or 0, pages.count()
+    if written != wanted:
+        raise RuntimeError(f"{written} records archived for {wanted} pages")
+    return manifest
 
 
 def read_warc(manifest: DataFrame, folder: str) -> DataFrame:
