@@ -10,8 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.llm import (jaccard_join, license_scan, line_dedup, packing, quality_rules as rules, secret_scan,
-                          source_mix as mixing, toxicity, vector_search, warc)
+from viewcast.llm import (decontamination, jaccard_join, license_scan, line_dedup, packing, quality_rules as rules,
+                          secret_scan, source_mix as mixing, toxicity, vector_search, warc, whitening)
 from viewcast.session import table_path, work_dir
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -81,3 +81,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document has, and loses to earlier equal or nearly equal ones."""
     return line_dedup.repeated_lines(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document stand in passages of ``benchmark`` items, and in which."""
+    found = decontamination.leaked_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Leading whitened coordinates of every embedding."""
+    return whitening.whitened(_table(spark, folder, "embeddings"))
