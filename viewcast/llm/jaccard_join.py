@@ -77,9 +77,10 @@ def _frequent_tokens(docs: DataFrame, width: int) -> np.ndarray:
         if total > FREQUENT:
             break
         least = row["step"]
-    kept = counted.where(step >= least).toPandas()
-    order = np.lexsort((kept["token"], kept["times"]))
-    return kept["token"].to_numpy()[order].view(np.uint64)
+    # As columns, the bounded list takes 16 bytes a token; as rows it would take hundreds.
+    kept = counted.where(step >= least).toArrow()
+    tokens, times = (kept.column(c).to_numpy() for c in ("token", "times"))
+    return tokens[np.lexsort((tokens, times))].view(np.uint64)
 
 
 def document_sets(docs: DataFrame, width: int = WIDTH, threshold: int = THRESHOLD) -> DataFrame:
