@@ -215,7 +215,8 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
                       F.coalesce("grp", "node").alias("grp"), F.coalesce("members", F.lit(1)).alias("members")))
     tokens = placed.select("node", "n", "kernel", "grp", "members", F.explode("prefix").alias("token"))
     spread = tokens.groupBy("token").agg(F.min("grp").alias("lo"), F.max("grp").alias("hi")).where("lo < hi")
-    tokens = reliable_checkpoint(tokens.join(spread, "token", "left_semi"))
+    # Few tokens stand in several groups; while their list is small, all others need not be shuffled.
+    tokens = reliable_checkpoint(tokens.join(bounded_broadcast(reliable_checkpoint(spread.select("token"))), "token", "left_semi"))
     matrix = tokens.groupBy("token", "grp", "members").agg(
         F.min("n").alias("low"), F.max("n").alias("high"), F.min("node").alias("first"), F.max("node").alias("last"))
     q, m = tokens.alias("q"), matrix.alias("m")
