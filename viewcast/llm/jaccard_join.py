@@ -210,7 +210,7 @@ def _may_link(shared: F.Column, size: F.Column, low: F.Column, high: F.Column,
 def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width: int,
                     threshold: int) -> DataFrame:
     """Links between nodes of different kernels, through the token-group matrix."""
-    placed = (nodes.join(groups, "node", "left")
+    placed = (nodes.join(bounded_broadcast(groups), "node", "left")
               .select("node", F.col("n_shingles").alias("n"), "prefix", F.coalesce("kernel", "node").alias("kernel"),
                       F.coalesce("grp", "node").alias("grp"), F.coalesce("members", F.lit(1)).alias("members")))
     tokens = placed.select("node", "n", "kernel", "grp", "members", F.explode("prefix").alias("token"))
@@ -240,9 +240,10 @@ def _residual_links(nodes: DataFrame, groups: DataFrame, docs: DataFrame, width:
               .unionAll(mixed.select("node", F.col("grp").alias("other"))))
     # Each opened group is dealt over PARTS, so that no task compares a whole large group.
     opened = reliable_checkpoint(opened)
-    asked = (placed.join(opened, "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("q"))
+    asked = (placed.join(bounded_broadcast(opened), "node").withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))).alias("q"))
     members = (placed.withColumn("part", F.pmod(F.xxhash64("node"), F.lit(PARTS)).cast("int"))
-               .join(opened.select(F.col("other").alias("grp")).distinct(), "grp", "left_semi").alias("m"))
+               .join(bounded_broadcast(reliable_checkpoint(opened.select(F.col("other").alias("grp")).distinct())), "grp", "left_semi")
+               .alias("m"))
     shared = F.size(F.array_intersect("q.prefix", "m.prefix"))
     pairs = asked.join(members, (F.col("q.other") == F.col("m.grp")) & (F.col("q.part") == F.col("m.part"))
                        & (F.col("q.kernel") != F.col("m.kernel")) & fits("m.n", "m.n") & (shared > 0)
