@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 
 import duckdb
 import pandas as pd
 
-TABLES = ("pagecount_lines", "title_lists", "model_lines")
+TABLES = ("pagecount_lines", "title_lists", "model_lines", "log_manifest")
 
 
 def duckdb_tables(folder: str) -> duckdb.DuckDBPyConnection:
@@ -31,6 +32,8 @@ def _norm(v):
         return v
     if hasattr(v, "item"):
         return _norm(v.item())
+    if type(v) is datetime.date:
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_localize(None) if v.tzinfo else v
     return v

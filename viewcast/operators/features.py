@@ -84,3 +84,20 @@ def sample_titles(titles: DataFrame, fraction: float = SAMPLE_FRACTION,
     counted = titles.groupBy("title").agg(F.count(F.lit(1)).alias("_m"))
     chance = F.lit(1.0) - F.pow(F.lit(1.0 - fraction), F.col("_m"))
     return counted.where(seeded_uniform(seed, "title") < chance).select("title")
+
+
+def title_draws(lines: DataFrame, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A draw per title of ``lines(file_name, line_no, title)``: the smallest md5 of its lines' keys.
+
+    Each further line raises a title's chance of a small draw. Copies of a line change nothing.
+    """
+    draw = F.md5(F.concat(F.lit(f"{seed}:"), "file_name", F.lit(":"), F.col("line_no").cast("string")))
+    return lines.groupBy("title").agg(F.min(draw).alias("draw"))
+
+
+def smallest_draws(draws: DataFrame, size: int) -> DataFrame:
+    """The ``size`` titles with the smallest draws: a sample that can be merged.
+
+    The union of samples of separate logs, put through this again, is the sample of all of them.
+    """
+    return draws.groupBy("title").agg(F.min("draw").alias("draw")).orderBy("draw", "title").limit(size)

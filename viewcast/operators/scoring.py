@@ -117,3 +117,22 @@ def predict_titles(titles: DataFrame, model: Model) -> DataFrame:
     priors = bucket_priors(model.totals, model.record_count())
     scores = bucket_scores(tokens, model.likelihoods, priors, model.vocab_size)
     return rank_buckets(scores)
+
+
+def forecast_coverage(titles: DataFrame, likelihoods: DataFrame, totals: DataFrame) -> DataFrame:
+    """Whether each distinct title can be forecast, and if not, why.
+
+    Returns ``title, tokens, known_tokens, buckets, status``: its tokens, those with a
+    likelihood in any bucket, and its candidate buckets. ``status`` is ``no_words``,
+    ``unknown_words``, ``no_total`` (no bucket that knows a word has a total) or ``forecast``.
+    """
+    once = distinct_titles(titles)
+    tokens = scoring_tokens(once)
+    known = (tokens.join(likelihoods.select("word").distinct(), "word", "left_semi")
+             .groupBy("title").agg(F.count(F.lit(1)).alias("known_tokens")))
+    buckets = candidate_buckets(tokens, likelihoods, totals).groupBy("title").agg(F.count(F.lit(1)).alias("buckets"))
+    counted = (once.withColumn("tokens", F.size(title_token_array("title")).cast("bigint"))
+               .join(known, "title", "left").join(buckets, "title", "left").fillna(0, ["known_tokens", "buckets"]))
+    status = (F.when(F.col("tokens") == 0, "no_words").when(F.col("known_tokens") == 0, "unknown_words")
+              .when(F.col("buckets") == 0, "no_total").otherwise("forecast"))
+    return counted.select("title", "tokens", "known_tokens", "buckets", status.alias("status"))

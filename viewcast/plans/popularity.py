@@ -2,27 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from viewcast.session import reliable_checkpoint, table_path
-from viewcast.sources.logs import LOG_PREFIX, parse_log_records, scan_pagecount_files
+from viewcast.sources.logs import LOG_PREFIX, name_hour, parse_log_records, scan_pagecount_files
 
 TRENDING = 10
 
 
-def _name_hour(file_name: str) -> Column:
-    """The UTC hour written directly after the prefix; NULL when no real one stands there."""
-    part = lambda start, size: F.substring(
-        F.regexp_extract(file_name, rf"^{LOG_PREFIX}(\d{{8}}-\d{{2}})", 1), start, size).try_cast("int")
-    return F.try_make_timestamp(part(1, 4), part(5, 2), part(7, 2), part(10, 2), F.lit(0), F.lit(0), F.lit("UTC"))
-
-
 def hourly_views(lines: DataFrame) -> DataFrame:
     """Records and summed 32-bit views per title and hour: ``title, file_hour, records, total_views``."""
     counted = parse_log_records(lines).where(F.col("views").between(-2**31, 2**31 - 1))
-    return (counted.groupBy("title", _name_hour("file_name").alias("file_hour"))
+    return (counted.groupBy("title", name_hour("file_name").alias("file_hour"))
             .agg(F.count(F.lit(1)).alias("records"), F.sum("views").alias("total_views")))
 
 

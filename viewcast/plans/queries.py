@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewcast.operators import corpus, evaluation, features, model, quality, scoring
+from viewcast.operators import best_bucket, corpus, evaluation, features, model, quality, scoring
 from viewcast.operators.model import FIXED_VOCAB_SIZE
-from viewcast.plans import incremental, jobs, pipeline
+from viewcast.plans import incremental, jobs, periods, pipeline, releases
 from viewcast.session import checkpoint_dir, reliable_checkpoint, table_path, work_dir
 from viewcast.sources import logs, model_text, store
 from viewcast.sources.logs import once_per_line
@@ -380,3 +380,55 @@ def incremental_train_merge(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_backfill_train(spark: SparkSession, folder: str) -> DataFrame:
     """The model rebuilt one log hour at a time, oldest first."""
     return incremental.backfill_log(spark, _lines(spark, folder), _out(spark, "backfill"))
+
+
+# Releases and periods -------------------------------------------------------
+
+LONG_WORDS = 20
+SAMPLE_SIZE = 100
+
+
+def exported_model_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed titles forecast by a model with long words, read back from its text export and settings."""
+    titles = load_titles(_lists(spark, folder), clean=True)
+    return releases.forecast_with_export(spark, _lines(spark, folder), titles, _out(spark, "export"), LONG_WORDS)
+
+
+def publish_if_better(spark: SparkSession, folder: str) -> DataFrame:
+    """The exported model and one trained on all days but the last, compared on that day; the better one stays published."""
+    root = _out(spark, "model")
+    jobs.publish_job(spark, _model_lines(spark, folder), root)
+    return releases.publish_if_better(spark, _lines(spark, folder), root)
+
+
+def forecast_all_log_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """The best bucket of every title of the log by the exported model."""
+    stored = jobs.stored_model(spark, _model_lines(spark, folder))
+    return best_bucket.best_buckets(pipeline.log_records(_lines(spark, folder)), stored)
+
+
+def title_forecast_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Which listed titles the exported model can forecast, and why it can't forecast the others."""
+    stored = jobs.stored_model(spark, _model_lines(spark, folder))
+    return scoring.forecast_coverage(load_titles(_lists(spark, folder), clean=True), stored.likelihoods, stored.totals)
+
+
+def balanced_range_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Popular titles forecast in view ranges that hold about equally many records."""
+    return releases.balanced_range_forecast(spark, _lines(spark, folder), _out(spark, "balanced"))
+
+
+def rolling_window_train(spark: SparkSession, folder: str) -> DataFrame:
+    """The model of every three days of the log, from stored daily counts."""
+    return periods.rolling_window_train(spark, _lines(spark, folder), _out(spark, "rolling"))
+
+
+def vocabulary_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Vocabulary size of every period of whole days, from stored hourly summaries."""
+    return periods.vocabulary_by_period(reliable_checkpoint(periods.hourly_vocabulary(_lines(spark, folder))))
+
+
+def fixed_size_title_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A hundred popular titles, drawn so that samples of separate logs can be merged."""
+    popular = features.popular_records(pipeline.log_records(_lines(spark, folder)))
+    return features.smallest_draws(features.title_draws(popular), SAMPLE_SIZE)

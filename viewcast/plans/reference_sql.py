@@ -446,6 +446,69 @@ SELECT file_name, line_no,
 FROM records"""
 
 
+# The same model with words of up to 20 characters.
+EXPORTED_MODEL_FORECAST_SQL = _with(_LOG, _TRAIN.replace("BETWEEN 1 AND 10", "BETWEEN 1 AND 20"), _CLEAN_TITLES,
+                                    _rank("clean_titles", "likelihoods", "totals", _LOG_VOCAB)) + r"""
+SELECT * FROM q_ranked"""
+
+_TESTED = r"""
+SELECT (SELECT count(*) FROM day_means) AS titles, count(*) AS forecast,
+       count_if(bucket = trunc(avg_views / 100)) AS hits
+FROM q_ranked JOIN day_means USING (title) WHERE rank = 1"""
+
+PUBLISH_IF_BETTER_SQL = "WITH new AS (WITH " + _HELD_OUT + _LOG.replace("FROM pagecount_lines", "FROM earlier_lines") \
+    + _TRAIN + _rank("day_picks", "likelihoods", "totals", _LOG_VOCAB) + _TESTED + "), stored AS (WITH " \
+    + _HELD_OUT + _EXPORT.lstrip().lstrip(",") + _rank("day_picks", "ex_likelihoods", "ex_totals", "12360740") + _TESTED + r""")
+SELECT 'new' AS model, new.titles, new.forecast, new.hits, new.hits > stored.hits AS published FROM new, stored
+UNION ALL
+SELECT 'stored', stored.titles, stored.forecast, stored.hits, new.hits <= stored.hits FROM new, stored"""
+
+FORECAST_ALL_LOG_TITLES_SQL = _with(_LOG, _EXPORT, _rank("records", "ex_likelihoods", "ex_totals", "12360740")) + r"""
+SELECT title, bucket, log_score FROM q_ranked WHERE rank = 1"""
+
+TITLE_FORECAST_COVERAGE_SQL = _with(_LOG, _CLEAN_TITLES, _EXPORT,
+                                    _rank("clean_titles", "ex_likelihoods", "ex_totals", "12360740")) + r"""
+, sizes AS (
+  SELECT title, len(t) AS tokens,
+         (SELECT count(*) FROM q_tokens WHERE q_tokens.title = q_arr.title AND word IN (SELECT word FROM q_model)) AS known_tokens,
+         (SELECT count(*) FROM q_cand WHERE q_cand.title = q_arr.title) AS buckets
+  FROM q_arr
+)
+SELECT title, tokens, known_tokens, buckets,
+       CASE WHEN tokens = 0 THEN 'no_words' WHEN known_tokens = 0 THEN 'unknown_words'
+            WHEN buckets = 0 THEN 'no_total' ELSE 'forecast' END AS status
+FROM sizes"""
+
+ROLLING_WINDOW_TRAIN_SQL = _with(_LOG, _TRAIN) + r"""
+, days AS (
+  SELECT DISTINCT file_name,
+         CAST(try_strptime(regexp_extract(file_name, '^pagecounts-(\d{8}-\d{2})', 1), '%Y%m%d-%H') AS DATE) AS day
+  FROM log_lines
+), windows AS (
+  SELECT DISTINCT e.day AS window_end, d.file_name FROM days e JOIN days d ON d.day BETWEEN e.day - 2 AND e.day
+), window_totals AS (
+  SELECT window_end, bucket, count(*) AS total FROM training JOIN windows USING (file_name) GROUP BY ALL
+), window_counts AS (
+  SELECT window_end, bucket, word, count(*) AS n FROM features JOIN windows USING (file_name) GROUP BY ALL
+)
+SELECT window_end, word, bucket, n, total, CAST(total AS DOUBLE) / n AS inverse_p
+FROM window_counts JOIN window_totals USING (window_end, bucket)"""
+
+FIXED_SIZE_TITLE_SAMPLE_SQL = _with(_LOG) + r"""
+SELECT title, min(md5('42:' || file_name || ':' || line_no)) AS draw
+FROM valid WHERE views BETWEEN 101 AND 2147483647 GROUP BY title ORDER BY draw LIMIT 100"""
+
+
+STREAM_MISSING_LINES_SQL = r"""
+WITH expected AS (
+  SELECT file_name, unnest(range(1, line_count + 1)) AS line_no FROM log_manifest WHERE starts_with(file_name, 'pagecounts-')
+), missing AS (
+  SELECT file_name, line_no, line_no - row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS run
+  FROM expected ANTI JOIN pagecount_lines USING (file_name, line_no)
+)
+SELECT file_name, min(line_no) AS first_line, max(line_no) AS last_line FROM missing GROUP BY file_name, run"""
+
+
 def reference_sql() -> dict[str, str]:
     """Reference SQL by query name."""
     return {

@@ -33,11 +33,12 @@ def sorted_model_table(likelihoods: DataFrame) -> DataFrame:
 
 
 def publish_tables(spark: SparkSession, root: str,
-                   tables: dict[str, tuple[DataFrame, list[str] | None]]) -> str:
+                   tables: dict[str, tuple[DataFrame, list[str] | None]], replaces: str | None = None) -> str:
     """Write named tables as a new version under ``root`` and make it current.
 
     Each entry is ``name: (df, partition_columns)``. The version becomes
-    visible only after every table is committed; returns its folder.
+    visible only after every table is committed; returns its folder. With
+    ``replaces``, it becomes current only if that folder still is.
     """
     version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     folder = f"{root.rstrip('/')}/{version}"
@@ -46,6 +47,8 @@ def publish_tables(spark: SparkSession, root: str,
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{folder}/{name}")
+    if replaces and current_version(spark, root) != replaces:
+        raise RuntimeError(f"another version was published under {root} meanwhile")
     record = spark.createDataFrame(
         [(version, int(time.time() * 1000))], "version STRING, published_ms BIGINT")
     record.coalesce(1).write.mode("append").json(f"{root.rstrip('/')}/{PUBLISHED}")
@@ -53,10 +56,11 @@ def publish_tables(spark: SparkSession, root: str,
 
 
 def publish_model(spark: SparkSession, root: str, likelihoods: DataFrame,
-                  totals: DataFrame | None = None, metadata: DataFrame | None = None) -> str:
+                  totals: DataFrame | None = None, metadata: DataFrame | None = None,
+                  replaces: str | None = None) -> str:
     """Publish a model as the new current version under ``root``; returns its folder.
 
-    ``likelihoods`` must be unique on (word, bucket).
+    ``likelihoods`` must be unique on (word, bucket). See :func:`publish_tables` for ``replaces``.
     """
     tables: dict[str, tuple[DataFrame, list[str] | None]] = {
         "likelihoods": (sorted_model_table(likelihoods), None)}
@@ -64,7 +68,7 @@ def publish_model(spark: SparkSession, root: str, likelihoods: DataFrame,
         tables["totals"] = (totals.select("bucket", "total"), None)
     if metadata is not None:
         tables["metadata"] = (metadata, None)
-    return publish_tables(spark, root, tables)
+    return publish_tables(spark, root, tables, replaces)
 
 
 def has_version(spark: SparkSession, root: str) -> bool:
