@@ -11,6 +11,7 @@ pieces of all lengths fill a group's sequences almost entirely.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,6 +26,7 @@ from viewcast.session import reliable_checkpoint
 CAPACITY = 4096
 END_ID = 1
 GROUP_SEQUENCES = 20_000
+GROUP_PIECES = 1_000_000     # short pieces would otherwise crowd a group
 CACHED_WORDS = 1_500_000
 
 
@@ -32,7 +34,8 @@ class WordIds:
     """Token ids of whole texts, remembering each word's ids.
 
     For a tokenizer that drops white space and lower-cases, a text's ids are those of
-    its words in a row, where words are runs without ASCII white space.
+    its words in a row, where words are runs without ASCII white space. Only texts with a
+    special token are encoded whole, since those are matched before lower-casing.
     """
 
     _loaded: dict[str, WordIds] = {}
@@ -42,7 +45,8 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(map(re.escape, special)).encode() if special else rb"(?!)")
         self.known: dict[bytes, bytes] = {}
 
     @classmethod
@@ -58,12 +62,15 @@ class WordIds:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Little-endian 32-bit ids of each text."""
-        split = [(t or "").encode("utf-8", "replace").lower().split() for t in texts]
+        lowered = [(t or "").encode("utf-8", "replace").lower() for t in texts]
+        whole = {i: self.tokenizer.encode(texts[i], add_special_tokens=False).ids
+                 for i, data in enumerate(lowered) if self.special.search(data)}
+        split = [[] if i in whole else data.split() for i, data in enumerate(lowered)]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
         self._learn([w for w in set().union(*split) if w not in self.known])
-        for words in split:
-            yield b"".join(map(self.known.__getitem__, words))
+        for i, words in enumerate(split):
+            yield np.array(whole[i], dtype="<u4").tobytes() if i in whole else b"".join(map(self.known.__getitem__, words))
 
 
 def document_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, end_id: int = END_ID,
@@ -143,8 +150,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
     often as they come; an empty table gives no rows; other columns are ignored.
     """
     pieces = reliable_checkpoint(document_pieces(docs, tokenizer, capacity, end_id))
-    total = pieces.agg(F.coalesce(F.sum("length"), F.lit(0))).first()[0]
-    groups = total // (capacity * GROUP_SEQUENCES) + 1
+    total, count = pieces.agg(F.coalesce(F.sum("length"), F.lit(0)), F.count(F.lit(1))).first()
+    groups = max(total // (capacity * GROUP_SEQUENCES), count // GROUP_PIECES) + 1
 
     def place(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True])
@@ -152,6 +159,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY, en
         return group.assign(sequence_id=(group["group"].to_numpy().astype(np.int64) << 32) + bins,
                             offset=offsets).drop(columns="group")
 
-    dealt = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)).cast("int"))
+    # By a seeded draw, not a hash: copies of a row spread over all groups.
+    dealt = pieces.withColumn("group", F.floor(F.rand(7) * groups).cast("int"))
     fields = ", ".join(f"{name} {kind}" for name, kind in pieces.dtypes)
     return dealt.groupBy("group").applyInPandas(place, f"{fields}, sequence_id long, offset long")

@@ -26,7 +26,6 @@ from viewcast.operators.joins import bounded_broadcast
 from viewcast.session import reliable_checkpoint
 
 TRAINING_DOCUMENTS = 20_000  # labelled documents the lexicon is learned from, at most
-CANDIDATES = 50_000
 STEM_LENGTHS = range(4, 9)
 FUZZY_LENGTH = 5             # shorter terms must match exactly
 WINDOW = 8
@@ -39,9 +38,14 @@ QUOTES = "\"“”„«»"
 _LETTERS = bytes(c if chr(c) in "0123456789abcdefghijklmnopqrstuvwxyz" or c > 127 else 32 for c in range(256))
 
 
+# Typographic punctuation in UTF-8: U+2000 to U+206F, and the signs U+0080 to U+00BF.
+_SIGNS = re.compile(rb"\xe2\x80[\x80-\xbf]|\xe2\x81[\x80-\xaf]|\xc2[\x80-\xbf]")
+
+
 def text_words(text: str | None) -> list[str]:
     """Lower-case runs of letters and digits."""
-    return (text or "").lower().encode("utf-8", "replace").translate(_LETTERS).decode("utf-8", "replace").split(" ")
+    data = _SIGNS.sub(b" ", (text or "").lower().encode("utf-8", "replace"))
+    return data.translate(_LETTERS).decode("utf-8", "replace").split(" ")
 
 
 class Lexicon(NamedTuple):
@@ -65,28 +69,36 @@ class Matcher:
             for c in term:
                 node = node.setdefault(c, {})
             node[""] = term
-        # With one edit, a word keeps the first or the last half of its term.
+        # With one edit, a word keeps the first or the last half of its term, unless the middle letters are swapped.
+        self.swapped = {t[:m - 1] + t[m] + t[m - 1] + t[m + 1:] for t in terms for m in (len(t) // 2,)}
         self.heads = {t[:len(t) // 2] for t in terms}
         self.tails = {t[len(t) // 2:] for t in terms}
         self.head_sizes = {len(x) for x in self.heads}
         self.tail_sizes = {len(x) for x in self.tails}
 
     def near(self, word: str) -> list[str]:
-        """Terms within one edit: the word's automaton run over the trie.
+        """Terms within one edit or swap of neighbours: the word's automaton run over the trie.
 
-        A state holds how far into the word it is, and whether the edit is used.
+        A state holds how far into the word it is, and whether the edit is used; 2 means that
+        the second of two swapped letters has been read.
         """
         size, found = len(word), []
         todo = [(self.trie, {(0, 0)})]
         while todo:
             node, states = todo.pop()
-            if "" in node and any(size - i + e <= 1 for i, e in states):
+            if "" in node and any(e < 2 and size - i + e <= 1 for i, e in states):
                 found.append(node[""])
             for c, child in node.items():
                 if not c:
                     continue
                 after = set()
                 for i, e in states:
+                    if e == 2:
+                        if word[i] == c:
+                            after.add((i + 2, 1))
+                        continue
+                    if not e and i + 1 < size and word[i + 1] == c:
+                        after.add((i, 2))
                     if i < size and word[i] == c:
                         after.add((i + 1, e))
                     elif not e:
@@ -108,7 +120,7 @@ class Matcher:
         for size in STEM_LENGTHS:
             if word[:size] in lexicon.stems:
                 return word[:size], lexicon.stems[word[:size]]
-        if (any(word[:k] in self.heads for k in self.head_sizes)
+        if (word in self.swapped or any(word[:k] in self.heads for k in self.head_sizes)
                 or any(word[-k:] in self.tails for k in self.tail_sizes)):
             terms = self.near(word)
             if terms:
@@ -130,11 +142,21 @@ class Matcher:
         return found
 
 
+def _words_around(text: str, start: int, end: int) -> tuple[list[str], list[str]]:
+    """The ``WINDOW`` words before and after a place, however long they are."""
+    size = 200
+    while True:
+        before, after = text[max(0, start - size):start].split(), text[end:end + size].split()
+        # The outermost word may be cut off.
+        if (len(before) > WINDOW or size >= start) and (len(after) > WINDOW or end + size >= len(text)):
+            return before[-WINDOW:], after[:WINDOW]
+        size *= 4
+
+
 def _quoted(text: str, word: str) -> bool:
     """Whether every place of the word is a quotation, judged by the words around it."""
     for place in re.finditer(rf"(?<!\w){re.escape(word)}(?!\w)", text):
-        before = text[max(0, place.start() - 200):place.start()].split()[-WINDOW:]
-        after = text[place.end():place.end() + 200].split()[:WINDOW]
+        before, after = _words_around(text, *place.span())
         around = {w.strip(".,:;!?'()" + QUOTES) for w in before + after}
         marked = all(any(q in w for w in side for q in QUOTES) for side in (before, after + [text[place.end():][:1]]))
         if not marked or not around & REPORTING or around & ADDRESS:
@@ -206,14 +228,14 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOCUM
     n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
     if not n_toxic:
         return Lexicon({}, {}, {}, 0.0)
-    toxic = {r["term"]: r["texts"] for r in _count(sample, 1, _terms).where("texts > 2")
-             .orderBy(F.desc("texts"), "term").limit(CANDIDATES).collect()}
+    rate = min(0.5, (n_toxic + 1) / (n_toxic + n_clean + 2))
+    candidates = reliable_checkpoint(_count(sample, 1, _terms).where("texts > 2"))
+    enough = (math.log(candidates.count() + 1) + 2) / -math.log(rate)
+    toxic = {r["term"]: r["texts"] for r in candidates.where(F.col("texts") >= enough).collect()}
     asked = frozenset(toxic)
     clean = {r["term"]: r["texts"] for r in _count(sample, 0, lambda t: _terms(t) & asked).collect()}
-    rate = min(0.5, (n_toxic + 1) / (n_toxic + n_clean + 2))
-    enough = (math.log(len(toxic) + 1) + 2) / -math.log(rate)
     kept = {t: (n + 0.5) / (n + clean.get(t, 0) + 1) for t, n in toxic.items()
-            if n >= enough and n >= 9 * clean.get(t, 0)}
+            if n >= 9 * clean.get(t, 0)}
     stems: dict[str, float] = {}
     for term in sorted((t for t in kept if t.endswith("*")), key=len):
         # A stem needs several words: one that begins a single word is that word. Of nested
