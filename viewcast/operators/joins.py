@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Bounds for broadcasting: rows, and bytes estimated as 8 per column plus the
-# length of every string. Bucket totals are two numbers per row; title lists
-# and model slices a string and a few numbers.
+# length of every string, binary, array, map and struct written as text. Bucket totals are
+# two numbers per row; title lists and model slices a string and a few numbers.
 SMALL_ROWS = 2_000_000
 SMALL_BYTES = 64 * 1024 * 1024
 
@@ -21,8 +21,10 @@ def is_small(df: DataFrame, max_rows: int | None = None, max_bytes: int | None =
     """
     max_rows = SMALL_ROWS if max_rows is None else max_rows
     max_bytes = SMALL_BYTES if max_bytes is None else max_bytes
-    strings = [name for name, kind in df.dtypes if kind == "string"]
-    chars = sum((F.coalesce(F.length(F.col(f"`{c}`")), F.lit(0)) for c in strings), F.lit(0))
+    text = lambda name, kind: F.col(f"`{name}`") if kind in ("string", "binary") else F.col(f"`{name}`").cast("string")
+    wide = [text(name, kind) for name, kind in df.dtypes
+            if kind in ("string", "binary") or kind.startswith(("array", "map", "struct"))]
+    chars = sum((F.coalesce(F.length(c), F.lit(0)).cast("bigint") for c in wide), F.lit(0).cast("bigint"))
     row = df.agg(F.count(F.lit(1)).alias("rows"), F.sum(chars).alias("chars")).first()
     size = row["rows"] * 8 * len(df.columns) + int(row["chars"] or 0)
     return row["rows"] <= max_rows and size <= max_bytes

@@ -37,9 +37,10 @@ def quarantine_lines(lines: DataFrame) -> DataFrame:
 def validation_summary(lines: DataFrame) -> DataFrame:
     """Per log file: distinct lines, training records and quarantined lines by reason.
 
-    ``lines`` must hold each ``(file_name, line_no)`` once.
+    Each ``(file_name, line_no)`` counts once. Lines are reduced to their reason first, so
+    their text is not shuffled.
     """
-    reasons = line_reasons(lines)
+    reasons = line_reasons(lines).select("file_name", "line_no", "reason").distinct()
     counts = [F.count(F.lit(1)).alias("lines"),
               F.count_if(F.col("reason").isNull()).alias("training")]
     counts += [F.count_if(F.col("reason") == r).alias(r) for r in REASONS]

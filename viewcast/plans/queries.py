@@ -110,7 +110,7 @@ def quarantine_log_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def log_validation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per log file: lines, training records and quarantined lines by reason."""
-    return quality.validation_summary(logs.scan_pagecount_files(_lines(spark, folder)))
+    return quality.validation_summary(logs.log_lines(_lines(spark, folder)))
 
 
 def validate_model_export(spark: SparkSession, folder: str) -> DataFrame:
