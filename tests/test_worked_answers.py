@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import features, model, quality
 from viewcast.operators.joins import is_small
+from viewcast.sources import store
 from viewcast.sources.logs import LINES_SCHEMA
 from viewcast.streaming import jobs
 
@@ -43,3 +44,19 @@ def test_the_last_attempt_of_a_repeated_batch_counts(spark, scratch):
     spark.createDataFrame(rows, jobs.PREDICTIONS_SCHEMA).write.parquet(scratch + "/out")
     found = {tuple(r) for r in jobs.read_predictions(spark, scratch + "/out").collect()}
     assert found == {("A", 1, 5, 1.0000000000000002), ("B", 1, 6, 3.0)}
+
+
+def test_looking_up_an_absent_word_reads_no_rows(spark, scratch):
+    words = spark.range(400_000).selectExpr("md5(string(id)) AS word", "1 AS bucket", "2.0D AS inverse_p")
+    store.publish_model(spark, scratch, words)
+
+    def rows_read(word):
+        found = store.lookup_model_words(store.read_stored_likelihoods(spark, scratch), [word])
+        rows = found.collect()
+        leaf = found._jdf.queryExecution().executedPlan().collectLeaves().apply(0)
+        return len(rows), leaf.metrics().apply("numOutputRows").value()
+
+    there = words.first()["word"]
+    absent = there[:-1] + ("0" if there[-1] != "0" else "1")     # within the range of the same file
+    assert rows_read(there)[0] == 1 and rows_read(there)[1] > 0
+    assert rows_read(absent) == (0, 0)

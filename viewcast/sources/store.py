@@ -20,6 +20,7 @@ from pyspark.sql.utils import AnalysisException
 from viewcast.operators.model import Model
 
 PUBLISHED = "_published"
+WORD_INDEX = {"parquet.bloom.filter.enabled#word": "true", "parquet.bloom.filter.expected.ndv#word": "1000000"}
 
 
 def sorted_model_table(likelihoods: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def publish_tables(spark: SparkSession, root: str,
     version = f"v-{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:12]}"
     folder = f"{root.rstrip('/')}/{version}"
     for name, (df, partition_by) in tables.items():
-        writer = df.write.mode("errorifexists")
+        # Word ranges of files tell a lookup where a word could be; Bloom filters, whether it is there.
+        writer = df.write.mode("errorifexists").options(**WORD_INDEX if "word" in df.columns else {})
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(f"{folder}/{name}")
