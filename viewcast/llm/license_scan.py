@@ -20,9 +20,11 @@ from pyspark.sql import DataFrame
 # Base phrases and their labels.
 BASE = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
-# Families: label, keyword every signature needs, names, versions, and how sure a bare name is.
+# Families: label, keyword every signature needs, names, versions, and how sure a bare name is
+# (0: the name means a license only with a version).
 FAMILIES = [
-    ("apache", "apache", ["apache software license", "apache license", "apache"], ["1.0", "1.1", "2.0"], 0.6),
+    ("apache", "apache", ["apache software license", "apache license"], ["1.0", "1.1", "2.0"], 0.8),
+    ("apache", "apache", ["apache"], ["1.0", "1.1", "2.0"], 0),
     ("gpl", "gpl", ["gnu gpl", "gpl v", "gplv", "gpl"], ["1.0", "2.0", "3.0", "1", "2", "3"], 0.6),
     ("gpl", "general public", ["gnu general public license", "general public license"],
      ["1.0", "2.0", "3.0", "1", "2", "3"], 0.8),
@@ -33,9 +35,13 @@ FAMILIES = [
     ("agpl", "affero", ["gnu affero general public license", "affero general public license"],
      ["1.0", "3.0", "3"], 0.8),
     ("mpl", "mozilla", ["mozilla public license"], ["1.0", "1.1", "2.0"], 0.8),
+    ("mpl", "mpl", ["mpl"], ["1.0", "1.1", "2.0"], 0),
+    ("epl", "epl", ["epl"], ["1.0", "2.0"], 0),
+    ("cddl", "cddl", ["cddl"], ["1.0", "1.1"], 0.6),
+    ("eupl", "eupl", ["eupl"], ["1.0", "1.1", "1.2"], 0.6),
     ("epl", "eclipse", ["eclipse public license"], ["1.0", "2.0"], 0.8),
     ("cddl", "common development", ["common development and distribution license"], ["1.0", "1.1"], 0.8),
-    ("eupl", "european union public", ["european union public licence"], ["1.0", "1.1", "1.2"], 0.8),
+    ("eupl", "european union public", ["european union public licence", "european union public license"], ["1.0", "1.1", "1.2"], 0.8),
     ("artistic", "artistic license", ["perl artistic license", "artistic license"], ["1.0", "2.0"], 0.8),
     ("osl", "open software license", ["open software license"], ["1.0", "2.0", "2.1", "3.0"], 0.8),
     ("gfdl", "free documentation", ["gnu free documentation license"], ["1.1", "1.2", "1.3"], 0.8),
@@ -59,6 +65,12 @@ PHRASES = [
     ("bsd", "redistribution and use", r"redistribution and use in source and binary forms", 1.0),
     ("bsd", "bsd", r"(?:the )?(?:new |modified |simplified |revised |original |2 clause |3 clause |4 clause )?"
                    r"bsd(?: [0234] clause)? license", 0.8),
+    ("bsd", "bsd", r"(?:0bsd|bsd [234] clause)", 0.9),
+    # Identifiers in source files that are ordinary words elsewhere.
+    ("mit", "spdx license identifier", r"spdx license identifier mit", 1.0),
+    ("isc", "spdx license identifier", r"spdx license identifier isc", 1.0),
+    ("zlib", "spdx license identifier", r"spdx license identifier zlib", 1.0),
+    ("unlicense", "spdx license identifier", r"spdx license identifier unlicense", 1.0),
     ("reserved", "rights reserved", r"(?:copyright (?:c )?(?:[0-9]{4} )?(?:[^ ]+ ){0,6})?all rights reserved", 0.5),
     ("copyright", "copyright", r"copyright (?:c )?[0-9]{4}", 0.3),
 ]
@@ -82,7 +94,7 @@ def signature_rules() -> tuple[Rule, ...]:
             for version in versions:
                 found.append((f"{label}-{version}", keyword,
                               f"{notice}{name} ?(?:version |v ?)?{version.replace('.', ' ')}", 1.0))
-        found += [(label, keyword, notice + name, sure) for name in names]
+        found += [(label, keyword, notice + name, sure) for name in names if sure]
     for short, full in CC_PARTS.items():
         label = "cc-" + short.replace(" ", "-")
         for version in CC_VERSIONS:
