@@ -34,6 +34,13 @@ WEAK = {
 }
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sum of an array's numbers up to each one; each pass adds what stands 1, 2, 4, ... places before."""
+    passes = F.sequence(F.lit(0), F.length(F.bin(F.size(numbers))))
+    before = lambda sums, i, step: F.coalesce(F.get(sums, i - F.call_function("shiftleft", F.lit(1), step)), F.lit(0))
+    return F.aggregate(passes, numbers, lambda sums, step: F.transform(sums, lambda x, i: x + before(sums, i, step)))
+
+
 def _spans(text: Column, kind: str, rank: int) -> Column:
     """Leftmost matches of a kind that do not overlap, as ``(start, rank, kind, end, role)``.
 
@@ -44,16 +51,11 @@ def _spans(text: Column, kind: str, rank: int) -> Column:
     sizes = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length)
     measured = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
     none = F.array().cast("array<struct<start:int,rank:int,kind:string,end:int,role:string,size:int>>")
-    found = F.aggregate(
-        F.arrays_zip(F.slice(gaps, 1, F.size(sizes)).alias("gap"), sizes.alias("size"), measured.alias("part")),
-        F.struct(F.lit(0).alias("at"), none.alias("spans")),
-        lambda s, m: F.struct(
-            (s["at"] + m["gap"] + m["size"]).alias("at"),
-            F.array_append(s["spans"], F.struct(
-                (s["at"] + m["gap"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
-                (s["at"] + m["gap"] + m["size"]).alias("end"), F.lit(role).alias("role"),
-                m["part"].alias("size"))).alias("spans")),
-        lambda s: F.filter(s["spans"], lambda x: x["size"] >= least))
+    ends = running_sums(F.zip_with(F.slice(gaps, 1, F.size(sizes)), sizes, lambda gap, size: gap + size))
+    matches = F.arrays_zip(ends.alias("end"), sizes.alias("size"), measured.alias("part"))
+    found = F.transform(F.filter(matches, lambda m: m["part"] >= least), lambda m: F.struct(
+        (m["end"] - m["size"]).alias("start"), F.lit(rank).alias("rank"), F.lit(kind).alias("kind"),
+        m["end"].alias("end"), F.lit(role).alias("role"), m["part"].alias("size")))
     return F.when(text.rlike(pattern), found).otherwise(none)
 
 
