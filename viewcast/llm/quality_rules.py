@@ -153,14 +153,16 @@ def judge_documents(docs: DataFrame, labels: DataFrame, limit: float = LIMIT, er
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; rows with nulls are
     not used). Returns ``doc`` (the given row as a struct), the counts,
     ``base_failed`` and ``kept``. Null strata form one stratum, and every row
-    of ``docs`` gets one row, repeated ones too.
+    of ``docs`` gets one row, repeated ones too. Copies of a labelled text are one piece of
+    evidence, as the bounds need independent ones; labelled both ways, it counts as good.
     """
     counted = reliable_checkpoint(text_counts(docs))
     counted = counted.withColumn("stratum", F.coalesce(F.col(f"doc.`{stratum}`").cast("string"), F.lit("")))
     known = (labels.where("quality IN (0, 1) AND doc_id IS NOT NULL")
              .groupBy("doc_id").agg((F.min("quality") == 1).alias("good")))
-    labelled = counted.select(F.col("doc.doc_id").alias("doc_id"), "stratum", *COUNTS, "n_lines",
-                              "n_capitals", "n_marks").join(known, "doc_id")
+    measures = ["stratum", *COUNTS, "n_lines", "n_capitals", "n_marks"]
+    labelled = (counted.select(F.col("doc.doc_id").alias("doc_id"), F.xxhash64("doc.text").alias("copy"), *measures)
+                .join(known, "doc_id").groupBy("copy", *measures).agg(F.max("good").alias("good")))
     cutoffs = (certified_cutoffs(labelled, limit, error).groupBy("stratum")
                .agg(*[F.max(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"cut_{r}") for r in RULES]))
     base = ((F.col("n_words") < MIN_WORDS)
