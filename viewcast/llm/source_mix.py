@@ -24,8 +24,8 @@ LEVELS = ["domain", "lang", "source"]
 MAX_EPOCHS = 4
 BUDGET_SHARE = 1.0
 SLICES = 4096
-# Weights of named children at any place in the tree; others weigh 1.
-WEIGHTS = {"book": 2.0, "article": 4.0, "note": 1.0, "en": 4.0}
+# Weights by path from the top, as domain/lang/source; "*" stands for any parent. Others weigh 1.
+WEIGHTS = {"book": 2.0, "article": 4.0, "note": 1.0, "*/en": 4.0}
 
 
 def text_tokens(text: Column) -> Column:
@@ -45,7 +45,8 @@ def _divide(nodes: DataFrame, parent: list[str], weights: dict[str, float]) -> D
     taken by how soon they are full: while the next one is full, taking it out raises
     the level of the rest, so the highest level met is the common one.
     """
-    weight = F.coalesce(F.create_map(*[F.lit(x) for kv in weights.items() for x in kv])[F.col("node")],
+    known = F.create_map(*[F.lit(x) for kv in weights.items() for x in kv])
+    weight = F.coalesce(known[F.concat_ws("/", *parent, "node")], known[F.concat_ws("/", *[F.lit("*") for _ in parent], "node")],
                         F.lit(1.0))
     group = Window.partitionBy(*parent)
     order = group.orderBy(F.col("most") / F.col("weight"), "node")
@@ -79,12 +80,14 @@ def mix_documents(docs: DataFrame, share: float = BUDGET_SHARE, max_epochs: int
     ``row`` is a hash of the id and text. Null languages and sources form leaves of
     their own, named ''. Documents without tokens are never taken (``epochs`` 0).
     Every row of ``docs(doc_id, text, lang, source)`` gives one row, repeated ones too.
+    Its ``domain`` is taken from that column if there is one, else from the text's length.
     A leaf's last document is taken if it begins inside the budget.
     """
     text = F.col("text")
+    domain = F.coalesce(F.col("domain").cast("string"), F.lit("")) if "domain" in docs.columns else text_domain(text_tokens(text))
     sized = docs.select(F.xxhash64("doc_id", "text").alias("row"), "doc_id", F.coalesce("lang", F.lit("")).alias("lang"),
-                        F.coalesce("source", F.lit("")).alias("source"), text_tokens(text).alias("tokens"))
-    sized = reliable_checkpoint(sized.withColumn("domain", text_domain(F.col("tokens"))))
+                        F.coalesce("source", F.lit("")).alias("source"), text_tokens(text).alias("tokens"), domain.alias("domain"))
+    sized = reliable_checkpoint(sized)
     leaves = reliable_checkpoint(sized.groupBy(*LEVELS).agg(F.sum("tokens").alias("tokens")))
     budgets = leaf_budgets(leaves, share, max_epochs, weights).where("tokens > 0")
     whole = F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int")
