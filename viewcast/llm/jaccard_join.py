@@ -289,6 +289,7 @@ def drop_similar_documents(docs: DataFrame, width: int = WIDTH, threshold: int =
     ``doc_id`` one stays.
     """
     gone = similar_documents(docs, width, threshold).where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(bounded_broadcast(reliable_checkpoint(gone)), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(bounded_broadcast(reliable_checkpoint(gone)), "doc_id", "left_anti")
+    kept = kept.select(*[F.col(f"`{c}`") for c in docs.columns])
     named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id"])
     return named.unionByName(kept.where("doc_id IS NULL"))
