@@ -9,6 +9,7 @@ from viewcast.operators.model import Model
 from viewcast.plans import incremental, jobs
 from viewcast.sources import model_text, store
 from viewcast.sources.logs import LINES_SCHEMA
+from viewcast.streaming import jobs as streaming_jobs
 from viewcast.streaming import landed
 
 
@@ -20,9 +21,9 @@ def test_stream_keeps_files_of_any_date_once(spark, scratch):
     names = ["pagecounts-20260402-000000.gz", "pagecounts-20991231-000000.gz", "pagecounts-20260302-000000.gz"]
     for name in [*names, names[0]]:
         lines(spark, (name, 1, "en A 5 1")).write.mode("append").parquet(f"{scratch}/in")
-        stream = landed.distinct_log_lines(landed.read_landed_lines(spark, f"{scratch}/in"))
-        landed.start_append(stream, f"{scratch}/out", f"{scratch}/state").awaitTermination()
-    found = [r["file_name"] for r in spark.read.parquet(f"{scratch}/out").collect()]
+        stream = landed.read_landed_lines(spark, f"{scratch}/in")
+        streaming_jobs.start_parse_records(stream, f"{scratch}/out", f"{scratch}/state").awaitTermination()
+    found = [r["file_name"] for r in streaming_jobs.read_appended(spark, f"{scratch}/out").collect()]
     assert sorted(found) == sorted(names)
 
 

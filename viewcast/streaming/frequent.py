@@ -16,7 +16,7 @@ from viewcast.operators.features import valid_title_records, with_int32_views
 from viewcast.plans.ledger import RunLedger
 from viewcast.session import reliable_checkpoint
 from viewcast.sources.logs import parse_lines
-from viewcast.streaming.landed import distinct_log_lines, start_batches
+from viewcast.streaming.landed import start_new_lines
 
 COUNTERS = 200_000
 SHARE = 0.0001           # titles from this share of all views on are reported
@@ -50,17 +50,16 @@ def start_frequent_titles(lines: DataFrame, out: str, checkpoint: str, counters:
     Every micro-batch stores new counters, made from those of the batch before. A batch
     repeated after a stop starts from the same ones, so no line is lost or counted twice.
     """
-    records = with_int32_views(valid_title_records(parse_lines(distinct_log_lines(lines))))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def merge(new: DataFrame, batch_id: int) -> None:
+        spark = new.sparkSession
+        records = with_int32_views(valid_title_records(parse_lines(new))).where("views > 0")
         ledger = RunLedger(spark, out)
         earlier = {n: path for n, path in _batches(ledger).items() if n < batch_id}
         stored = (spark.read.parquet(earlier[max(earlier)]) if earlier else spark.createDataFrame([], STATE_SCHEMA))
-        sums = reliable_checkpoint(batch.groupBy("title").agg(F.sum("views").alias("views")))
+        sums = reliable_checkpoint(records.groupBy("title").agg(F.sum("views").alias("views")))
         ledger.run(f"batch-{batch_id}", add_views(stored, sums, counters).write.parquet)
 
-    return start_batches(records.where("views > 0").select("title", "views"), merge, checkpoint)
+    return start_new_lines(lines, merge, out, checkpoint)
 
 
 def read_frequent_titles(spark: SparkSession, out: str, share: float = SHARE) -> DataFrame:

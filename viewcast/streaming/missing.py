@@ -14,18 +14,11 @@ from pyspark.sql.utils import AnalysisException
 from pyspark.sql.window import Window
 
 from viewcast.sources.logs import LOG_PREFIX
-from viewcast.streaming.landed import read_latest, start_upsert
+from viewcast.streaming.landed import BITMAPS_SCHEMA, landed_bitmaps, read_latest, start_upsert
 
 PART_LINES = 32_768      # lines in one of Spark's bitmaps
 
 
-def landed_bitmaps(lines: DataFrame) -> DataFrame:
-    """``file_name, part, bits``: which lines of each part of a file have landed; parts count from 1."""
-    known = lines.where(F.col("file_name").startswith(LOG_PREFIX) & (F.col("line_no") >= 1))
-    return known.groupBy("file_name", F.bitmap_bucket_number("line_no").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("line_no")).alias("bits"))
-
-
 def start_landed_lines(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
     """Keep the bitmaps of landed lines current; batches store only those that changed."""
     return start_upsert(landed_bitmaps(lines), out, checkpoint)
@@ -67,5 +60,5 @@ def read_missing_lines(spark: SparkSession, out: str, manifest: DataFrame) -> Da
     try:
         bitmaps = read_latest(spark, out, ["file_name", "part"])
     except AnalysisException:      # nothing has landed
-        bitmaps = spark.createDataFrame([], "file_name STRING, part BIGINT, bits BINARY")
+        bitmaps = spark.createDataFrame([], BITMAPS_SCHEMA)
     return missing_runs(bitmaps, manifest)
