@@ -10,6 +10,7 @@ from compare import compare
 from conftest import data_dir
 from viewcast.plans import incremental, jobs, pipeline
 from viewcast.plans.reference_sql import INCREMENTAL_TRAIN_MERGE_SQL, TRAIN_JOB_SQL
+from viewcast.sources.logs import LINES_SCHEMA
 
 
 @pytest.fixture(scope="module")
@@ -52,6 +53,27 @@ def test_merge_applies_each_file_once(spark, lines, tables, scratch):
     assert compare(first, tables, INCREMENTAL_TRAIN_MERGE_SQL) is None
 
 
+def test_merge_stopped_before_its_counts_is_finished(spark, scratch):
+    rows = [(f"pagecounts-20260302-0{hour}0000.gz", 1, f"en A_{hour} 5 1", None) for hour in range(4)]
+    log = spark.createDataFrame(rows, LINES_SCHEMA)
+    assert incremental.merge_landed_files(spark, log, scratch, max_files=2) == 2
+    files, _ = incremental._merge_tables(spark, scratch)
+    files.add(1, log.where("file_name LIKE '%-020000.gz'").select("file_name", "landed_at"))
+    # The file that the stopped merge had taken comes first, then the rest.
+    assert [incremental.merge_landed_files(spark, log, scratch, max_files=2) for _ in range(3)] == [1, 1, 0]
+    counts = {r["word"]: r["n"] for r in incremental.merged_counts(spark, scratch).collect()}
+    assert counts == {None: 4, "A": 4, "0": 1, "1": 1, "2": 1, "3": 1}
+    likelihoods = {r["word"]: r["inverse_p"] for r in incremental.merged_likelihoods(spark, scratch).collect()}
+    assert likelihoods["A"] == 1 and likelihoods["3"] == 4
+
+
+def test_chain_parses_the_log_once(spark, lines, scratch):
+    """Once its valid records are stored, the chain needs no log line any more."""
+    jobs.retrain_and_forecast(spark, lines, scratch)
+    unreadable = lines.withColumn("line", F.raise_error(F.lit("the log was read again")).cast("string"))
+    assert jobs.forecast_vs_truth(spark, unreadable, scratch).count() > 0
+
+
 def test_chain_rerun_gives_same_predictions(spark, lines, scratch):
     run = os.path.join(scratch, "chain")
     first = sorted(tuple(r) for r in jobs.retrain_and_forecast(spark, lines, run).collect())

@@ -1,8 +1,8 @@
 """Incremental jobs: ingest landed files, merge them into the model, backfill by hour.
 
 All three keep their state under a root folder and commit by publishing a new
-version (see :mod:`viewcast.sources.store`) or by committing a step's output
-folder, so a rerun or a restart after a stop never applies a file or an
+version (see :mod:`viewcast.sources.store`) or by recording a finished part or
+step, so a rerun or a restart after a stop never applies a file or an
 hour twice and never deletes anything.
 """
 
@@ -15,6 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from viewcast.functions import fields, file_hour, strict_long
 from viewcast.operators.features import DEFAULT_MAX_LEN, DEFAULT_WIDTH, view_buckets
 from viewcast.operators.model import bucket_word_counts, split_counts, word_likelihoods
+from viewcast.plans.growing import GrowingTable, sum_by
 from viewcast.plans.ledger import RunLedger
 from viewcast.sources import store
 from viewcast.sources.logs import LOG_PREFIX, log_lines, once_per_line, parse_lines
@@ -85,49 +86,54 @@ def _file_counts(lines: DataFrame, width: int, max_len: int) -> DataFrame:
     return bucket_word_counts(training, max_len)
 
 
+def _merge_tables(spark: SparkSession, root: str) -> tuple[GrowingTable, GrowingTable]:
+    """The files taken by each merge, and the counts that each merge added."""
+    return (GrowingTable(spark, f"{root}/files", MERGED_SCHEMA, DataFrame.distinct),
+            GrowingTable(spark, f"{root}/counts", COUNTS_SCHEMA, sum_by("bucket", "word")))
+
+
 def merge_landed_files(spark: SparkSession, lines: DataFrame, root: str,
                        max_files: int = 64, width: int = DEFAULT_WIDTH,
                        max_len: int = DEFAULT_MAX_LEN) -> int:
     """Merge up to ``max_files`` not-yet-merged log files into the stored counts.
 
-    Files are taken in landing order (unknown landing times last). The new
-    version holds the upserted counts table keyed by (bucket, word), with
-    bucket totals under a NULL word, the likelihoods derived from it, and the
-    cumulative list of merged files; publishing it is the commit, so a stop
-    before that leaves the previous version current and a rerun merges the
-    same files once. Returns the number of files merged.
+    Files are taken in landing order (unknown landing times last). A merge first records
+    which files it takes and then appends their counts; the counts before it are not
+    rewritten, but summed up in a snapshot now and then. After a stop between the two
+    records, the next call finishes that merge. Returns the number of files merged.
     """
-    landed = lines.where(F.col("file_name").startswith(LOG_PREFIX)).groupBy("file_name").agg(
-        F.min("landed_at").alias("landed_at"))
-    if store.has_version(spark, root):
-        merged = store.read_current(spark, root, "merged_files")
-        counts = store.read_current(spark, root, "counts")
-    else:
-        merged = spark.createDataFrame([], MERGED_SCHEMA)
-        counts = spark.createDataFrame([], COUNTS_SCHEMA)
-    pending = landed.join(merged.select("file_name"), "file_name", "left_anti")
-    batch = pending.orderBy(F.col("landed_at").asc_nulls_last(), "file_name").limit(max_files)
-    names = [r["file_name"] for r in batch.select("file_name").collect()]
-    if not names:
-        return 0
-    delta = _file_counts(lines.where(F.col("file_name").isin(names)), width, max_len)
-    upserted = reliable_checkpoint(counts.unionByName(delta).groupBy("bucket", "word").agg(
-        F.sum("n").cast("bigint").alias("n")))
-    words, totals = split_counts(upserted)
-    store.publish_tables(spark, root, {
-        "counts": (upserted, None),
-        "likelihoods": (word_likelihoods(words, totals), None),
-        "merged_files": (merged.unionByName(batch.select("file_name", "landed_at")), None),
-    })
+    files, counts = _merge_tables(spark, root)
+    number = counts.next_number()
+    if files.next_number() == number:
+        landed = lines.where(F.col("file_name").startswith(LOG_PREFIX)).groupBy("file_name").agg(
+            F.min("landed_at").alias("landed_at"))
+        pending = landed.join(files.read().select("file_name"), "file_name", "left_anti")
+        taken = reliable_checkpoint(
+            pending.orderBy(F.col("landed_at").asc_nulls_last(), "file_name").limit(max_files))
+        if taken.isEmpty():
+            return 0
+        files.add(number, taken)
+    names = [r["file_name"] for r in files.part(number).select("file_name").collect()]
+    counts.add(number, _file_counts(lines.where(F.col("file_name").isin(names)), width, max_len))
     return len(names)
 
 
+def merged_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of all merged files: ``bucket, word, n``, with bucket totals under a NULL word."""
+    return _merge_tables(spark, root)[1].read()
+
+
+def merged_likelihoods(spark: SparkSession, root: str) -> DataFrame:
+    """Likelihoods of the model that the merged files make."""
+    return word_likelihoods(*split_counts(merged_counts(spark, root)))
+
+
 def merge_all_landed(spark: SparkSession, lines: DataFrame, root: str,
                      max_files: int = 64) -> DataFrame:
     """Merge every landed file, a bounded batch at a time; return the counts."""
     while merge_landed_files(spark, lines, root, max_files):
         pass
-    return store.read_current(spark, root, "counts")
+    return merged_counts(spark, root)
 
 
 def backfill_by_hour(spark: SparkSession, records: DataFrame, run_dir: str,

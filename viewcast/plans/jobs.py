@@ -136,20 +136,27 @@ def predict_job(spark: SparkSession, title_lists: DataFrame, model_lines: DataFr
     return spark.read.parquet(out)
 
 
+def stored_valid_records(spark: SparkSession, lines: DataFrame, run_dir: str) -> DataFrame:
+    """The log's valid records, each line once, as a step of the run in ``run_dir``."""
+    return spark.read.parquet(RunLedger(spark, run_dir).run("valid_records", pipeline.valid_records(lines).write.parquet))
+
+
 def retrain_and_forecast(spark: SparkSession, lines: DataFrame, run_dir: str,
                          fraction: float = 0.04758, seed: int = 42) -> DataFrame:
     """Train, export, publish, pick and sample titles, predict and store predictions.
 
     Steps are recorded in a run ledger, so a rerun of the same ``run_dir``
     after a stop resumes at the first unfinished step and gives the same
-    outputs.
+    outputs. The first step stores the log's valid records, from which the
+    others work, so the log is parsed once.
     """
     ledger = RunLedger(spark, run_dir)
     done = ledger.completed()
+    valid = stored_valid_records(spark, lines, run_dir)
     model_root = f"{run_dir.rstrip('/')}/model"
 
     def train(path: str) -> None:
-        export_model(spark, pipeline.train_on_log(lines), path)
+        export_model(spark, pipeline.train_on_valid(valid), path)
 
     export_dir = ledger.run("export", train, done)
 
@@ -165,7 +172,7 @@ def retrain_and_forecast(spark: SparkSession, lines: DataFrame, run_dir: str,
     ledger.run("publish", publish, done)
 
     titles_dir = ledger.run("popular_titles",
-                            lambda path: store.write_report(pipeline.pick_titles(lines), path), done)
+                            lambda path: store.write_report(pipeline.popular_from_valid(valid), path), done)
 
     def predict(path: str) -> None:
         model = store.load_model(spark, model_root)
@@ -179,9 +186,8 @@ def retrain_and_forecast(spark: SparkSession, lines: DataFrame, run_dir: str,
     return spark.read.parquet(predictions_dir)
 
 
-def sampled_means(lines: DataFrame, fraction: float = 0.04758, seed: int = 42) -> DataFrame:
-    """Observed mean views of the sampled popular titles."""
-    valid = pipeline.shared_valid_records(lines)
+def sampled_means(valid: DataFrame, fraction: float = 0.04758, seed: int = 42) -> DataFrame:
+    """Observed mean views of the sampled popular titles among stored valid records."""
     sampled = sample_titles(pipeline.popular_from_valid(valid), fraction, seed)
     return evaluation.average_views(valid, sampled, deduplicate=False)
 
@@ -189,7 +195,7 @@ def sampled_means(lines: DataFrame, fraction: float = 0.04758, seed: int = 42) -
 def forecast_vs_truth(spark: SparkSession, lines: DataFrame, run_dir: str) -> DataFrame:
     """Top predicted bucket of each sampled popular title against its observed mean."""
     predictions = retrain_and_forecast(spark, lines, run_dir)
-    means = sampled_means(lines)
+    means = sampled_means(stored_valid_records(spark, lines, run_dir))
     return evaluation.forecast_vs_truth(predictions, means)
 
 
@@ -231,10 +237,9 @@ def held_out_forecast(lines: DataFrame) -> DataFrame:
     last = lines.where(F.col("file_name").startswith(LOG_PREFIX)).agg(F.max(day)).first()[0]
     if not last:
         return lines.sparkSession.createDataFrame([], COMPARISON_SCHEMA)
-    earlier = lines.where(day < F.lit(last))
-    later = lines.where(day >= F.lit(last))
-    model = pipeline.train_on_log(earlier)
-    held_out = pipeline.shared_valid_records(later)
+    valid = pipeline.shared_valid_records(lines)
+    model = pipeline.train_on_valid(valid.where(day < F.lit(last)))
+    held_out = valid.where(day >= F.lit(last))
     titles = pipeline.popular_from_valid(held_out).distinct()
     predictions = scoring.predict_titles(titles, model)
     means = evaluation.average_views(held_out, titles, deduplicate=False)

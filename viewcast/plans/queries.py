@@ -335,7 +335,7 @@ def popular_title_means(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampled_title_means(spark: SparkSession, folder: str) -> DataFrame:
     """Observed mean views of the sampled popular titles, written as text."""
-    means = jobs.sampled_means(_lines(spark, folder)).select("title", "avg_views")
+    means = jobs.sampled_means(pipeline.shared_valid_records(_lines(spark, folder))).select("title", "avg_views")
     result = reliable_checkpoint(means)
     store.write_report(result, _out(spark, "sampled-means"), "\t")
     return result
