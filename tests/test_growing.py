@@ -38,7 +38,7 @@ def test_bitmaps_tell_new_lines_from_landed_ones(spark):
 
 
 def test_a_batch_repeated_after_a_stop_counts_once(spark, scratch):
-    """The job stops after storing a batch's sums and before storing its bitmaps."""
+    """The job stops after storing a batch's bitmaps and sums, but before the stream has noted the batch as done."""
     land = lambda *rows: spark.createDataFrame([(*r, None) for r in rows], LINES_SCHEMA).write.mode("append").parquet(f"{scratch}/in")
     run = lambda start: start(landed.read_landed_lines(spark, f"{scratch}/in"), f"{scratch}/out", f"{scratch}/check")
     land((FILE.format(1), 1, "en A 5 1"), (FILE.format(1), 2, "en B 5 1"))

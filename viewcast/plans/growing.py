@@ -29,18 +29,19 @@ class GrowingTable:
 
     ``merge`` must give the same rows for merged parts as for the parts themselves, in any
     order. Without it, parts are only put together and need no snapshots. Without ``schema``,
-    a table that has no part yet can't be read.
+    a table that has no part yet can't be read. An object knows the parts that were there when
+    it was made, and its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str | None = None,
                  merge: Callable[[DataFrame], DataFrame] | None = None, every: int = SNAPSHOT_EVERY):
         self.spark, self.schema, self.merge, self.every = spark, schema, merge, every
         self.ledger = RunLedger(spark, folder)
+        self.done = self.ledger.completed()
 
     def _stored(self) -> tuple[dict[int, str], dict[int, str]]:
         """Folders of the parts and of the snapshots, by number."""
-        done = self.ledger.completed()
-        parts, snapshots = ({int(step.split("/")[1]): path for step, path in done.items() if step.startswith(kind)}
+        parts, snapshots = ({int(step.split("/")[1]): path for step, path in self.done.items() if step.startswith(kind)}
                             for kind in ("part/", "snapshot/"))
         return parts, snapshots
 
@@ -68,6 +69,9 @@ class GrowingTable:
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store ``rows`` as part ``number``, unless that part is already there."""
-        self.ledger.run(f"part/{number}", rows.write.parquet)
+        self._store(f"part/{number}", rows)
         if self.merge and (number + 1) % self.every == 0:
-            self.ledger.run(f"snapshot/{number}", self.read(number + 1).write.parquet)
+            self._store(f"snapshot/{number}", self.read(number + 1))
+
+    def _store(self, step: str, rows: DataFrame) -> None:
+        self.done[step] = self.ledger.run(step, rows.write.parquet, self.done)
