@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 # Settings the jobs are tuned for. Adaptive execution re-plans joins and
 # aggregations at runtime, coalesces small shuffle partitions and splits
 # skewed join partitions (hot words and titles such as a main page). Streaming
-# state (days of line keys for de-duplication) lives in RocksDB on local disk
+# state (such as the titles already forecast) lives in RocksDB on local disk
 # rather than on the JVM heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
