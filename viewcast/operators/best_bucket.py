@@ -8,14 +8,16 @@ block whose bound is worse, and only the others are opened.
 
 from __future__ import annotations
 
+import functools
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from viewcast.operators.joins import bounded_broadcast
+from viewcast.operators.joins import bounded_broadcast, broadcast_parts
 from viewcast.operators.model import Model, bucket_priors
-from viewcast.operators.scoring import RANK_DECIMALS, distinct_titles, scoring_tokens
+from viewcast.operators.scoring import RANK_DECIMALS, distinct_titles, scoring_tasks, scoring_tokens
 from viewcast.session import reliable_checkpoint
 
 BLOCK_BUCKETS = 64       # neighbouring buckets that may share a block
@@ -64,20 +66,40 @@ def bucket_scores_in(opened: DataFrame, tokens: DataFrame, blocked: BlockedModel
     return _score(opened.select("title", "block").join(tokens, "title").join(blocked.rows, ["word", "block"]), "bucket")
 
 
+def _smallest(scores: DataFrame) -> DataFrame:
+    """The best bucket per title: ``title, best(rounded, bucket, score)``."""
+    return scores.groupBy("title").agg(F.min(F.struct(F.round("score", RANK_DECIMALS).alias("rounded"), "bucket", "score")).alias("best"))
+
+
 def best_buckets(titles: DataFrame, model: Model) -> DataFrame:
     """``title, bucket, log_score`` of each distinct title's best bucket.
 
     Equals rank 1 of :func:`viewcast.operators.scoring.predict_titles`; titles without a
-    candidate give no row.
+    candidate give no row. Bounds and scores stay in the task that holds their title; only
+    a row per title is stored.
     """
     blocked = blocked_model(model)
-    tokens = reliable_checkpoint(scoring_tokens(distinct_titles(titles)).where("word <> ''").select("title", "n_tokens", "word"))
-    bounds = reliable_checkpoint(block_bounds(tokens, blocked))
-    first = bounds.groupBy("title").agg(F.min_by("block", F.struct("score", "block")).alias("block"))
-    found = reliable_checkpoint(bucket_scores_in(first, tokens, blocked))
-    limits = found.groupBy("title").agg(F.min("score").alias("limit"))
-    still = (bounds.join(limits, "title").where(F.col("score") <= F.col("limit") + SLACK)
-             .join(first, ["title", "block"], "left_anti"))
-    every = found.unionByName(bucket_scores_in(still, tokens, blocked))
-    best = every.groupBy("title").agg(F.min(F.struct(F.round("score", RANK_DECIMALS).alias("rounded"), "bucket", "score")).alias("best"))
+    once = reliable_checkpoint(distinct_titles(titles))
+    tasks = scoring_tasks(once, blocked.lists)
+    tokens = scoring_tokens(once.repartition(tasks, "title")).where("word <> ''").select("title", "n_tokens", "word")
+    blocks = reliable_checkpoint(blocked.blocks)
+    parts = [BlockedModel(rows, lists, blocks) for rows, lists in broadcast_parts("block", blocked.rows, blocked.lists)]
+
+    def together(derive: Callable[[BlockedModel], DataFrame]) -> DataFrame:
+        return functools.reduce(DataFrame.unionByName, map(derive, parts))
+
+    first = together(lambda part: block_bounds(tokens, part).groupBy("title").agg(
+        F.min_by("block", "score").alias("block"), F.min("score").alias("score")))
+    first = reliable_checkpoint(first.groupBy("title").agg(F.min_by("block", "score").alias("block")))
+    opened = first.repartition(tasks, "title")
+    found = reliable_checkpoint(_smallest(together(lambda part: bucket_scores_in(opened, tokens, part))))
+    limits = (first.withColumnRenamed("block", "first").join(found.select("title", F.col("best.score").alias("limit")), "title")
+              .repartition(tasks, "title"))
+
+    def others(part: BlockedModel) -> DataFrame:
+        still = block_bounds(tokens, part).join(limits, "title").where(
+            (F.col("block") != F.col("first")) & (F.col("score") <= F.col("limit") + SLACK))
+        return _smallest(bucket_scores_in(still, tokens, part))
+
+    best = found.unionByName(together(others)).groupBy("title").agg(F.min("best").alias("best"))
     return best.select("title", "best.bucket", F.col("best.score").alias("log_score"))

@@ -12,6 +12,8 @@ log space, so many unseen tokens never overflow.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +22,7 @@ from viewcast.operators.joins import bounded_broadcast
 from viewcast.operators.model import Model, bucket_priors
 
 RANK_DECIMALS = 9
+TASK_ROWS = 500_000      # matching (token, bucket) rows that one task scores
 
 
 def distinct_titles(titles: DataFrame) -> DataFrame:
@@ -27,6 +30,17 @@ def distinct_titles(titles: DataFrame) -> DataFrame:
     return titles.select("title").distinct()
 
 
+def scoring_tasks(titles: DataFrame, likelihoods: DataFrame) -> int:
+    """How many tasks the rows need that the words of ``titles`` have in ``likelihoods``.
+
+    A few short titles can match millions of rows, so the size of the title list says little.
+    """
+    words = titles.select(F.explode(title_token_array("title")).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+    known = likelihoods.groupBy("word").agg(F.count(F.lit(1)).alias("rows"))
+    matches = words.join(known, "word").agg(F.sum(F.col("n") * F.col("rows"))).first()[0] or 0
+    return max(1, math.ceil(matches / TASK_ROWS))
+
+
 def scoring_tokens(titles: DataFrame) -> DataFrame:
     """``title, n_tokens, pos, word`` for each token of each title."""
     arr = title_token_array("title")
