@@ -1,6 +1,7 @@
 """Scoring spreads over tasks by the rows that titles match, not by the size of the title list."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from viewcast.operators import best_bucket, joins, scoring
 from viewcast.operators.model import Model
@@ -39,3 +40,14 @@ def test_best_buckets_store_one_row_per_title(titles, model, monkeypatch):
     assert stored and max(stored) <= len(TITLES)
     monkeypatch.setattr(joins, "SMALL_ROWS", 70)         # the model is joined in parts
     assert rows(best_bucket.best_buckets(titles, model)) == wanted
+
+
+def test_few_titles_with_many_matches_use_many_tasks(titles, model, monkeypatch):
+    wanted = rows(scoring.predict_titles(titles, model))
+    assert len(wanted) == 200 * len(TITLES)
+    monkeypatch.setattr(scoring, "TASK_ROWS", 500)
+    spread = scoring.predict_titles(titles, model)
+    assert rows(spread) == wanted
+    assert spread.select(F.spark_partition_id()).distinct().count() > 4
+    monkeypatch.setattr(joins, "SMALL_ROWS", 70)         # the model is joined in parts
+    assert rows(scoring.predict_titles(titles, model)) == wanted

@@ -12,14 +12,16 @@ log space, so many unseen tokens never overflow.
 
 from __future__ import annotations
 
+import functools
 import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewcast.functions import title_token_array
-from viewcast.operators.joins import bounded_broadcast
+from viewcast.operators.joins import bounded_broadcast, broadcast_parts
 from viewcast.operators.model import Model, bucket_priors
+from viewcast.session import reliable_checkpoint
 
 RANK_DECIMALS = 9
 TASK_ROWS = 500_000      # matching (token, bucket) rows that one task scores
@@ -41,6 +43,15 @@ def scoring_tasks(titles: DataFrame, likelihoods: DataFrame) -> int:
     return max(1, math.ceil(matches / TASK_ROWS))
 
 
+def dealt_titles(titles: DataFrame, likelihoods: DataFrame) -> DataFrame:
+    """Each title once, dealt to as many tasks as scoring needs.
+
+    A task holds whole titles, so what it joins and sums up per title is never shuffled.
+    """
+    once = reliable_checkpoint(distinct_titles(titles))
+    return once.repartition(scoring_tasks(once, likelihoods), "title")
+
+
 def scoring_tokens(titles: DataFrame) -> DataFrame:
     """``title, n_tokens, pos, word`` for each token of each title."""
     arr = title_token_array("title")
@@ -127,10 +138,11 @@ def predict_titles(titles: DataFrame, model: Model) -> DataFrame:
 
     Titles are not validity-checked. One plan serves the whole table.
     """
-    tokens = scoring_tokens(distinct_titles(titles))
+    tokens = scoring_tokens(dealt_titles(titles, model.likelihoods))
     priors = bucket_priors(model.totals, model.record_count())
-    scores = bucket_scores(tokens, model.likelihoods, priors, model.vocab_size)
-    return rank_buckets(scores)
+    scores = [bucket_scores(tokens, part, priors, model.vocab_size)
+              for part, in broadcast_parts("bucket", model.likelihoods)]
+    return rank_buckets(functools.reduce(DataFrame.unionByName, scores))
 
 
 def forecast_coverage(titles: DataFrame, likelihoods: DataFrame, totals: DataFrame) -> DataFrame:
