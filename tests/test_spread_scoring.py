@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import best_bucket, joins, scoring
 from viewcast.operators.model import Model
+from viewcast.streaming import jobs as streaming_jobs
+from viewcast.streaming.landed import TITLE_LISTS_SCHEMA, read_landed_titles
 
 TITLES = [f"a_b{i % 7}_{i}" for i in range(40)]
 
@@ -51,3 +53,13 @@ def test_few_titles_with_many_matches_use_many_tasks(titles, model, monkeypatch)
     assert spread.select(F.spark_partition_id()).distinct().count() > 4
     monkeypatch.setattr(joins, "SMALL_ROWS", 70)         # the model is joined in parts
     assert rows(scoring.predict_titles(titles, model)) == wanted
+
+
+def test_stream_stores_forecasts_from_many_tasks(spark, model, scratch, monkeypatch):
+    monkeypatch.setattr(scoring, "TASK_ROWS", 500)
+    lines = [("picked-1", i, title) for i, title in enumerate(TITLES)]
+    spark.createDataFrame(lines, TITLE_LISTS_SCHEMA).write.parquet(f"{scratch}/landing")
+    streaming_jobs.start_predict_titles(read_landed_titles(spark, f"{scratch}/landing"), model,
+                                        f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
+    assert streaming_jobs.read_predictions(spark, f"{scratch}/out").count() == 200 * len(TITLES)
+    assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) > 4
