@@ -55,6 +55,16 @@ def test_few_titles_with_many_matches_use_many_tasks(titles, model, monkeypatch)
     assert rows(scoring.predict_titles(titles, model)) == wanted
 
 
+def test_coverage_uses_many_tasks_and_a_model_in_parts(titles, model, monkeypatch):
+    covered = lambda: scoring.forecast_coverage(titles, model.likelihoods, model.totals)
+    wanted = sorted(covered().collect())
+    assert all(r["buckets"] == 200 for r in wanted)
+    monkeypatch.setattr(scoring, "TASK_ROWS", 500)
+    assert covered().select(F.spark_partition_id()).distinct().count() > 4
+    monkeypatch.setattr(joins, "SMALL_ROWS", 70)
+    assert sorted(covered().collect()) == wanted
+
+
 def test_stream_stores_forecasts_from_many_tasks(spark, model, scratch, monkeypatch):
     monkeypatch.setattr(scoring, "TASK_ROWS", 500)
     lines = [("picked-1", i, title) for i, title in enumerate(TITLES)]

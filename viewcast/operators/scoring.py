@@ -152,11 +152,13 @@ def forecast_coverage(titles: DataFrame, likelihoods: DataFrame, totals: DataFra
     likelihood in any bucket, and its candidate buckets. ``status`` is ``no_words``,
     ``unknown_words``, ``no_total`` (no bucket that knows a word has a total) or ``forecast``.
     """
-    once = distinct_titles(titles)
+    once = dealt_titles(titles, likelihoods)
     tokens = scoring_tokens(once)
-    known = (tokens.join(likelihoods.select("word").distinct(), "word", "left_semi")
-             .groupBy("title").agg(F.count(F.lit(1)).alias("known_tokens")))
-    buckets = candidate_buckets(tokens, likelihoods, totals).groupBy("title").agg(F.count(F.lit(1)).alias("buckets"))
+    words = bounded_broadcast(reliable_checkpoint(likelihoods.select("word").distinct()))
+    known = tokens.join(words, "word", "left_semi").groupBy("title").agg(F.count(F.lit(1)).alias("known_tokens"))
+    found = [candidate_buckets(tokens, part, totals).groupBy("title").agg(F.count(F.lit(1)).alias("buckets"))
+             for part, in broadcast_parts("bucket", likelihoods)]
+    buckets = functools.reduce(DataFrame.unionByName, found).groupBy("title").agg(F.sum("buckets").alias("buckets"))
     counted = (once.withColumn("tokens", F.size(title_token_array("title")).cast("bigint"))
                .join(known, "title", "left").join(buckets, "title", "left").fillna(0, ["known_tokens", "buckets"]))
     status = (F.when(F.col("tokens") == 0, "no_words").when(F.col("known_tokens") == 0, "unknown_words")
