@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from viewcast.operators import best_bucket, joins, scoring
 from viewcast.operators.model import Model
+from viewcast.plans import jobs
 from viewcast.streaming import jobs as streaming_jobs
 from viewcast.streaming.landed import TITLE_LISTS_SCHEMA, read_landed_titles
 
@@ -73,3 +74,12 @@ def test_stream_stores_forecasts_from_many_tasks(spark, model, scratch, monkeypa
                                         f"{scratch}/out", f"{scratch}/checkpoint").awaitTermination()
     assert streaming_jobs.read_predictions(spark, f"{scratch}/out").count() == 200 * len(TITLES)
     assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) > 4
+
+
+def test_predict_job_stores_forecasts_from_many_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(scoring, "TASK_ROWS", 500)
+    export = [f"a {b} 2" for b in range(200)] + [f"{b} 5" for b in range(200)]
+    model_lines = spark.createDataFrame([("export/x", i, line) for i, line in enumerate(export)], "file_name string, line_no long, line string")
+    lists = spark.createDataFrame([("picked-1", i, title) for i, title in enumerate(TITLES)], TITLE_LISTS_SCHEMA)
+    assert jobs.predict_job(spark, lists, model_lines, f"{scratch}/out", fraction=1.0).count() == 200 * len(TITLES)
+    assert len(spark.read.parquet(f"{scratch}/out").inputFiles()) > 4
