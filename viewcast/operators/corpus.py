@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from viewcast.functions import feature_words, fields, strict_long, title_token_array, valid_title
 from viewcast.operators.features import DEFAULT_MAX_LEN, title_word_occurrences
+from viewcast.operators.joins import bounded_broadcast
+from viewcast.session import reliable_checkpoint
 
 PROFILE_MAX_WORD = 20
 
@@ -43,15 +45,24 @@ def corpus_profile(records: DataFrame, max_len: int = PROFILE_MAX_WORD) -> DataF
 def hourly_profile(lines: DataFrame, max_len: int = PROFILE_MAX_WORD) -> DataFrame:
     """The profile of each log file on its own, for every file with a line.
 
-    One aggregation over the raw lines grouped by file: lines that are not
-    records with parsed views simply contribute nothing.
+    Lines that are not records with parsed views simply contribute nothing. Highest views
+    and greatest word length need one small row per file in every task. Words are then
+    compared only among those of their file's greatest length.
     """
     parsed = lines.select("file_name", fields("line").alias("_f"))
     views = strict_long(F.get("_f", 2))
     is_record = (F.size("_f") == 4) & views.isNotNull()
-    best = longest_token(F.get("_f", 1), max_len)
-    return parsed.groupBy("file_name").agg(
-        *_profile_columns(F.when(is_record, views), F.when(is_record, best)))
+    words = parsed.select("file_name", F.when(is_record, views).alias("views"),
+                          F.when(is_record, longest_token(F.get("_f", 1), max_len)).alias("best"))
+    tops = reliable_checkpoint(words.groupBy("file_name").agg(
+        F.max("views").alias("views"), F.min("best.neg_len").alias("neg_len")))
+    longest = (words.select("file_name", "best.neg_len", "best.word")
+               .join(bounded_broadcast(tops.select("file_name", "neg_len")), ["file_name", "neg_len"])
+               .groupBy("file_name").agg(F.min("word").alias("word")))
+    return tops.join(longest, "file_name", "left").select(
+        "file_name", F.greatest(F.coalesce("views", F.lit(0)), F.lit(0)).cast("bigint").alias("max_views"),
+        F.coalesce("word", F.lit("")).alias("longest_word"),
+        F.coalesce(-F.col("neg_len"), F.lit(0)).cast("bigint").alias("longest_word_length"))
 
 
 def vocabulary(records: DataFrame, max_len: int = DEFAULT_MAX_LEN) -> DataFrame:
