@@ -299,7 +299,8 @@ def stored_model_forecast_popular(spark: SparkSession, folder: str) -> DataFrame
 def predictions_per_title_layout(spark: SparkSession, folder: str) -> DataFrame:
     """Popular-title forecasts stored one folder per title, read back."""
     out = _out(spark, "per-title")
-    store.write_predictions(jobs.popular_title_forecast(_lines(spark, folder)), out,
+    # The layout reads the forecasts twice: for the titles and for their buckets.
+    store.write_predictions(reliable_checkpoint(jobs.popular_title_forecast(_lines(spark, folder))), out,
                             per_title=True)
     return store.read_predictions_layout(spark, out)
 

@@ -10,6 +10,7 @@ for rollback; their retention is left to the operator.
 
 from __future__ import annotations
 
+import math
 import time
 import uuid
 
@@ -20,6 +21,7 @@ from pyspark.sql.utils import AnalysisException
 from viewcast.operators.model import Model
 
 PUBLISHED = "_published"
+TASK_FOLDERS = 200       # title folders that one task writes
 WORD_INDEX = {"parquet.bloom.filter.enabled#word": "true", "parquet.bloom.filter.expected.ndv#word": "1000000"}
 
 
@@ -133,10 +135,12 @@ def write_predictions(ranked: DataFrame, path: str, per_title: bool = False) ->
     if not per_title:
         ranked.write.mode("errorifexists").parquet(path)
         return
-    # One task per title writes one file per title folder, in rank order.
+    # One task per title writes one file per title folder, in rank order. Making folders takes
+    # longer than writing their few bytes, so their number decides how many tasks share them.
     keyed = ranked.withColumn("title_key", F.sha2("title", 256))
     keyed.select("title_key", "title").distinct().write.mode("errorifexists").parquet(f"{path}/titles")
-    laid_out = keyed.repartition("title_key").sortWithinPartitions("title_key", "rank")
+    titles = ranked.sparkSession.read.parquet(f"{path}/titles").count()
+    laid_out = keyed.repartition(max(1, math.ceil(titles / TASK_FOLDERS)), "title_key").sortWithinPartitions("title_key", "rank")
     laid_out.select(F.col("bucket").cast("string").alias("value"), "title_key") \
         .write.mode("errorifexists").partitionBy("title_key").text(f"{path}/buckets")
 
